@@ -12,6 +12,7 @@ flight 4 drills profit down by geography and product.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,27 @@ from pyspark.sql import functions as F
 
 from flatstar.functions import (between, discount_revenue, during, eq, lt, one_of,
                                 order_year, profit, where)
-from flatstar.schemas import QUERY_NAMES
+from flatstar.schemas import PERIOD_COLUMN, QUERY_NAMES
+
+
+def date_range(flat: DataFrame | None, start: str, end: str) -> Column:
+    """``start <= lo_orderdate < end``; on a stored table partitioned by
+    ``period_start`` also the partition bounds, since Spark prunes partitions
+    only from filters on the partition column. The lower bound is the year of
+    ``start``, valid for yearly and monthly partitions alike."""
+    pred = during("lo_orderdate", start, end)
+    if flat is not None and PERIOD_COLUMN in flat.columns:
+        first = _dt.date.fromisoformat(start).replace(month=1, day=1)
+        pred = (pred & (F.col(PERIOD_COLUMN) >= F.lit(first))
+                & (F.col(PERIOD_COLUMN) < F.lit(_dt.date.fromisoformat(end))))
+    return pred
 
 
 # ------------------------------------------------------------------ flight 1
 
-def flight1_filter(date_from, date_to, disc_lo, disc_hi, qty_lo=None, qty_hi=None,
+def flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo=None, qty_hi=None,
                    qty_below=None) -> list[Column]:
-    preds = [during("lo_orderdate", date_from, date_to),
+    preds = [date_range(flat, date_from, date_to),
              between("lo_discount", disc_lo, disc_hi)]
     if qty_below is not None:
         preds.append(lt("lo_quantity", qty_below))
@@ -40,34 +54,34 @@ def _flight1(flat: DataFrame, preds: list[Column]) -> DataFrame:
     return where(flat, *preds).agg(F.sum(discount_revenue()).alias("revenue"))
 
 
-def q1_1_filter(date_from="1993-01-01", date_to="1994-01-01", disc_lo=1, disc_hi=3,
-                qty_below=25) -> list[Column]:
-    return flight1_filter(date_from, date_to, disc_lo, disc_hi, qty_below=qty_below)
+def q1_1_filter(flat=None, date_from="1993-01-01", date_to="1994-01-01", disc_lo=1,
+                disc_hi=3, qty_below=25) -> list[Column]:
+    return flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_below=qty_below)
 
 
-def q1_2_filter(date_from="1994-01-01", date_to="1994-02-01", disc_lo=4, disc_hi=6,
-                qty_lo=26, qty_hi=35) -> list[Column]:
-    return flight1_filter(date_from, date_to, disc_lo, disc_hi, qty_lo, qty_hi)
+def q1_2_filter(flat=None, date_from="1994-01-01", date_to="1994-02-01", disc_lo=4,
+                disc_hi=6, qty_lo=26, qty_hi=35) -> list[Column]:
+    return flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo, qty_hi)
 
 
-def q1_3_filter(date_from="1994-02-07", date_to="1994-02-14", disc_lo=5, disc_hi=7,
-                qty_lo=26, qty_hi=35) -> list[Column]:
-    return flight1_filter(date_from, date_to, disc_lo, disc_hi, qty_lo, qty_hi)
+def q1_3_filter(flat=None, date_from="1994-02-07", date_to="1994-02-14", disc_lo=5,
+                disc_hi=7, qty_lo=26, qty_hi=35) -> list[Column]:
+    return flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo, qty_hi)
 
 
 def q1_1(flat: DataFrame, **params) -> DataFrame:
     """Revenue given up through 1-3% discounts on lines under 25 units, 1993."""
-    return _flight1(flat, q1_1_filter(**params))
+    return _flight1(flat, q1_1_filter(flat, **params))
 
 
 def q1_2(flat: DataFrame, **params) -> DataFrame:
     """Revenue given up through 4-6% discounts on 26-35 unit lines, January 1994."""
-    return _flight1(flat, q1_2_filter(**params))
+    return _flight1(flat, q1_2_filter(flat, **params))
 
 
 def q1_3(flat: DataFrame, **params) -> DataFrame:
     """Revenue given up through 5-7% discounts on 26-35 unit lines, 1994-02-07..13."""
-    return _flight1(flat, q1_3_filter(**params))
+    return _flight1(flat, q1_3_filter(flat, **params))
 
 
 # ------------------------------------------------------------------ flight 2
@@ -80,31 +94,31 @@ def _flight2(flat: DataFrame, preds: list[Column]) -> DataFrame:
             .select("sum", "year", "p_brand"))
 
 
-def q2_1_filter(category="MFGR#12", region="AMERICA") -> list[Column]:
+def q2_1_filter(flat=None, category="MFGR#12", region="AMERICA") -> list[Column]:
     return [eq("p_category", category), eq("s_region", region)]
 
 
-def q2_2_filter(brand_lo="MFGR#2221", brand_hi="MFGR#2228", region="ASIA") -> list[Column]:
+def q2_2_filter(flat=None, brand_lo="MFGR#2221", brand_hi="MFGR#2228", region="ASIA") -> list[Column]:
     return [between("p_brand", brand_lo, brand_hi), eq("s_region", region)]
 
 
-def q2_3_filter(brand="MFGR#2239", region="EUROPE") -> list[Column]:
+def q2_3_filter(flat=None, brand="MFGR#2239", region="EUROPE") -> list[Column]:
     return [eq("p_brand", brand), eq("s_region", region)]
 
 
 def q2_1(flat: DataFrame, **params) -> DataFrame:
     """Revenue per year and brand, category MFGR#12, suppliers in AMERICA."""
-    return _flight2(flat, q2_1_filter(**params))
+    return _flight2(flat, q2_1_filter(flat, **params))
 
 
 def q2_2(flat: DataFrame, **params) -> DataFrame:
     """Revenue per year and brand, brands MFGR#2221..MFGR#2228 as strings, suppliers in ASIA."""
-    return _flight2(flat, q2_2_filter(**params))
+    return _flight2(flat, q2_2_filter(flat, **params))
 
 
 def q2_3(flat: DataFrame, **params) -> DataFrame:
     """Revenue per year for brand MFGR#2239, suppliers in EUROPE."""
-    return _flight2(flat, q2_3_filter(**params))
+    return _flight2(flat, q2_3_filter(flat, **params))
 
 
 # ------------------------------------------------------------------ flight 3
@@ -117,46 +131,47 @@ def _flight3(flat: DataFrame, preds: list[Column], cust: str, supp: str) -> Data
             .select(cust, supp, "year", "revenue"))
 
 
-def q3_1_filter(region="ASIA", date_from="1992-01-01", date_to="1998-01-01") -> list[Column]:
+def q3_1_filter(flat=None, region="ASIA", date_from="1992-01-01",
+                date_to="1998-01-01") -> list[Column]:
     return [eq("c_region", region), eq("s_region", region),
-            during("lo_orderdate", date_from, date_to)]
+            date_range(flat, date_from, date_to)]
 
 
-def q3_2_filter(nation="UNITED STATES", date_from="1992-01-01",
+def q3_2_filter(flat=None, nation="UNITED STATES", date_from="1992-01-01",
                 date_to="1998-01-01") -> list[Column]:
     return [eq("c_nation", nation), eq("s_nation", nation),
-            during("lo_orderdate", date_from, date_to)]
+            date_range(flat, date_from, date_to)]
 
 
-def q3_3_filter(cities=("UNITED KI1", "UNITED KI5"), date_from="1992-01-01",
+def q3_3_filter(flat=None, cities=("UNITED KI1", "UNITED KI5"), date_from="1992-01-01",
                 date_to="1998-01-01") -> list[Column]:
     return [one_of("c_city", cities), one_of("s_city", cities),
-            during("lo_orderdate", date_from, date_to)]
+            date_range(flat, date_from, date_to)]
 
 
-def q3_4_filter(cities=("UNITED KI1", "UNITED KI5"), date_from="1997-12-01",
+def q3_4_filter(flat=None, cities=("UNITED KI1", "UNITED KI5"), date_from="1997-12-01",
                 date_to="1998-01-01") -> list[Column]:
-    return q3_3_filter(cities, date_from, date_to)
+    return q3_3_filter(flat, cities, date_from, date_to)
 
 
 def q3_1(flat: DataFrame, **params) -> DataFrame:
     """Revenue per customer nation, supplier nation and year within ASIA, 1992-1997."""
-    return _flight3(flat, q3_1_filter(**params), "c_nation", "s_nation")
+    return _flight3(flat, q3_1_filter(flat, **params), "c_nation", "s_nation")
 
 
 def q3_2(flat: DataFrame, **params) -> DataFrame:
     """Revenue per customer city, supplier city and year within UNITED STATES, 1992-1997."""
-    return _flight3(flat, q3_2_filter(**params), "c_city", "s_city")
+    return _flight3(flat, q3_2_filter(flat, **params), "c_city", "s_city")
 
 
 def q3_3(flat: DataFrame, **params) -> DataFrame:
     """Revenue between cities UNITED KI1 and UNITED KI5 per year, 1992-1997."""
-    return _flight3(flat, q3_3_filter(**params), "c_city", "s_city")
+    return _flight3(flat, q3_3_filter(flat, **params), "c_city", "s_city")
 
 
 def q3_4(flat: DataFrame, **params) -> DataFrame:
     """Revenue between cities UNITED KI1 and UNITED KI5, December 1997."""
-    return _flight3(flat, q3_4_filter(**params), "c_city", "s_city")
+    return _flight3(flat, q3_4_filter(flat, **params), "c_city", "s_city")
 
 
 # ------------------------------------------------------------------ flight 4
@@ -169,35 +184,35 @@ def _flight4(flat: DataFrame, preds: list[Column], keys: list[str]) -> DataFrame
             .select("year", *keys, "profit"))
 
 
-def q4_1_filter(region="AMERICA", mfgrs=("MFGR#1", "MFGR#2")) -> list[Column]:
+def q4_1_filter(flat=None, region="AMERICA", mfgrs=("MFGR#1", "MFGR#2")) -> list[Column]:
     return [eq("c_region", region), eq("s_region", region), one_of("p_mfgr", mfgrs)]
 
 
-def q4_2_filter(region="AMERICA", mfgrs=("MFGR#1", "MFGR#2"), date_from="1997-01-01",
-                date_to="1998-01-01") -> list[Column]:
-    return q4_1_filter(region, mfgrs) + [during("lo_orderdate", date_from, date_to)]
+def q4_2_filter(flat=None, region="AMERICA", mfgrs=("MFGR#1", "MFGR#2"),
+                date_from="1997-01-01", date_to="1998-01-01") -> list[Column]:
+    return q4_1_filter(flat, region, mfgrs) + [date_range(flat, date_from, date_to)]
 
 
-def q4_3_filter(nation="UNITED STATES", category="MFGR#14", date_from="1997-01-01",
-                date_to="1998-01-01") -> list[Column]:
+def q4_3_filter(flat=None, nation="UNITED STATES", category="MFGR#14",
+                date_from="1997-01-01", date_to="1998-01-01") -> list[Column]:
     return [eq("s_nation", nation), eq("p_category", category),
-            during("lo_orderdate", date_from, date_to)]
+            date_range(flat, date_from, date_to)]
 
 
 def q4_1(flat: DataFrame, **params) -> DataFrame:
     """Profit per year and customer nation within AMERICA, MFGR#1 and MFGR#2 parts."""
-    return _flight4(flat, q4_1_filter(**params), ["c_nation"])
+    return _flight4(flat, q4_1_filter(flat, **params), ["c_nation"])
 
 
 def q4_2(flat: DataFrame, **params) -> DataFrame:
     """Profit per year, customer nation and category within AMERICA, MFGR#1-2, 1997."""
-    return _flight4(flat, q4_2_filter(**params), ["c_nation", "p_category"])
+    return _flight4(flat, q4_2_filter(flat, **params), ["c_nation", "p_category"])
 
 
 def q4_3(flat: DataFrame, **params) -> DataFrame:
     """Profit per year, supplier city and brand, MFGR#14 parts from UNITED STATES
     suppliers, 1997, any customer."""
-    return _flight4(flat, q4_3_filter(**params), ["s_city", "p_brand"])
+    return _flight4(flat, q4_3_filter(flat, **params), ["s_city", "p_brand"])
 
 
 # ------------------------------------------------------------------ registry
@@ -245,7 +260,7 @@ def query_match_counts(flat: DataFrame) -> DataFrame:
         else:
             group = F.to_json(F.struct(*[(year if k == "year" else F.col(k)).alias(k)
                                          for k in keys]))
-        tags.append(F.when(F.coalesce(_and(make_filter()), F.lit(False)),
+        tags.append(F.when(F.coalesce(_and(make_filter(flat)), F.lit(False)),
                            F.struct(F.lit(name).alias("query_name"), group.alias("grp"))))
     hits = (flat.select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
             .select("t.query_name", "t.grp"))

@@ -10,11 +10,34 @@ stored result read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from flatstar.functions import conform
+from flatstar.operators import audits, runlog
 from flatstar.operators.flatten import flatten
+from flatstar.operators.layout import (bucket_of_file, read_stored, scan_flat, write_bucketed,
+                                       write_flat)
+from flatstar.operators.stats import (analyze, column_stats, distinct_estimates,
+                                      register_and_analyze, union_all)
 from flatstar.plans import flights
-from flatstar.sources.tables import read_star
+from flatstar.schemas import (LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA, STAR_TABLES,
+                              table_columns)
+from flatstar.session import fresh_path
+from flatstar.sources import fs
+from flatstar.sources.tables import (DEFAULT_STEMS, read_parquet_table, read_star, read_table,
+                                     row_count_table)
+
+# Narrow widths of the flat table at very large scales: foreign keys and
+# money become 32-bit, the order key stays 64-bit.
+_NARROWED = {"lo_custkey", "lo_partkey", "lo_suppkey", "lo_extendedprice",
+             "lo_ordtotalprice", "lo_revenue", "lo_supplycost"}
+NARROW_LINEORDER = T.StructType([
+    T.StructField(name, T.IntegerType() if name in _NARROWED else dtype, True)
+    for name, dtype in LINEORDER_COLUMNS])
 
 
 def flat_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +104,165 @@ def query_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return flights.flat_totals_by_year(flat_rows(spark, folder))
+
+
+# ------------------------------------------------------------ stored tables
+
+def build_flat(spark: SparkSession, folder: str, target: str, mode: str = "errorifexists",
+               every: str = "year", analyze: bool = True) -> str:
+    """Denormalise a star folder into a stored flat table at ``target``.
+
+    Labels and order dates are checked after the join, rows are written
+    partitioned by order period and clustered within it, and table and
+    column statistics are gathered afterwards. The clustered write is also
+    the compaction: each range task writes one sorted file per period, and
+    adaptive execution merges small ranges before they are written.
+    """
+    write_flat(flat_rows(spark, folder), target, mode=mode, every=every)
+    if analyze:
+        register_and_analyze(spark, f"flat_{uuid.uuid4().hex[:12]}", target)
+    return target
+
+
+def build_flat_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flat table in a fresh folder and read it back."""
+    target = build_flat(spark, folder, fresh_path(spark, "flat"))
+    return scan_flat(spark, target)
+
+
+def scan_flat_range(spark: SparkSession, folder: str, start: str = "1993-07-15",
+                    end: str = "1994-02-14") -> DataFrame:
+    """Store the flat table, then read ``start <= lo_orderdate < end`` from
+    it, touching only the year partitions that overlap the range."""
+    target = build_flat(spark, folder, fresh_path(spark, "flat"), analyze=False)
+    return scan_flat(spark, target, start, end)
+
+
+def partition_flat_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flat table with monthly partitions and report each written
+    partition: its first day, rows and revenue."""
+    target = build_flat(spark, folder, fresh_path(spark, "flat-monthly"), every="month",
+                        analyze=False)
+    return (read_stored(spark, target)
+            .groupBy(F.col(PERIOD_COLUMN).alias("period_start"))
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("lo_revenue").alias("revenue"))
+            .orderBy("period_start"))
+
+
+def cluster_sort_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flat table clustered within each year and read it back."""
+    target = build_flat(spark, folder, fresh_path(spark, "flat-clustered"), analyze=False)
+    return scan_flat(spark, target)
+
+
+def hash_distribute_lineorder(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+    """Store the fact table in ``buckets`` buckets by order key, recorded in
+    the catalog, and read each row back with the bucket it is stored in."""
+    table = f"lineorder_bucketed_{uuid.uuid4().hex[:12]}"
+    write_bucketed(read_table(spark, folder, "lineorder"), table,
+                   fresh_path(spark, "lineorder-bucketed"), "lo_orderkey", buckets)
+    return spark.table(table).select(*table_columns("lineorder"),
+                                     bucket_of_file().alias("bucket"))
+
+
+def schema_conform_narrow(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows cast to the narrow widths of very large flat tables;
+    any value that does not fit fails the job."""
+    return conform(read_table(spark, folder, "lineorder"), NARROW_LINEORDER)
+
+
+def store_star(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
+               location: str, buckets: int | None = None) -> DataFrame:
+    """Create ``namespace`` and store the four star tables in it as
+    zstd-compressed Parquet, each bucketed and sorted by its own key, with
+    statistics gathered after each. An existing namespace is refused and left
+    untouched. Returns the row count of each stored table read back."""
+    if spark.catalog.databaseExists(namespace):
+        raise FileExistsError(f"namespace {namespace} already exists")
+    if fs.exists(spark, location):
+        raise FileExistsError(f"namespace location {location} already exists")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{location}'")
+    stored = []
+    for table, df in tables.items():
+        key = STAR_TABLES[table][1]
+        name = f"{namespace}.{table}"
+        write_bucketed(df, name, f"{location}/{table}", key, n)
+        analyze(spark, name)
+        stored.append((table, spark.table(name)))
+    return row_count_table(stored)
+
+
+def store_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a star folder's four tables in a fresh namespace."""
+    namespace = f"star_{uuid.uuid4().hex[:12]}"
+    tables = {t: read_table(spark, folder, t, with_filler=True) for t in STAR_TABLES}
+    return store_star(spark, tables, namespace, fresh_path(spark, namespace))
+
+
+# ------------------------------------------------------------------ audits
+
+def join_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return audits.join_orphan_audit(t["lineorder"], t["customer"], t["supplier"], t["part"])
+
+
+def duplicate_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_line_audit(read_table(spark, folder, "lineorder"))
+
+
+def revenue_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.revenue_rule_audit(read_table(spark, folder, "lineorder"))
+
+
+def validate_dimension_labels(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_star(spark, folder)
+    return audits.validate_dimension_labels(t["lineorder"], t["customer"], t["supplier"],
+                                            t["part"])
+
+
+def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, minimum and maximum per column of the four star tables,
+    filler columns included."""
+    return union_all([column_stats(read_table(spark, folder, t, with_filler=True), stem)
+                      for t, stem in DEFAULT_STEMS.items()])
+
+
+def column_distinct_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct non-NULL values per column of the four star tables."""
+    return union_all([distinct_estimates(read_table(spark, folder, t, with_filler=True), stem)
+                      for t, stem in DEFAULT_STEMS.items()])
+
+
+# ---------------------------------------------------------------- run log
+
+def _bench_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet_table(spark, folder, "bench_runs", RUN_LOG_SCHEMA)
+
+
+def save_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the logged saves into a log partitioned by table and test and
+    read it back: each test keeps only its latest save."""
+    path = fresh_path(spark, "run-log")
+    runlog.save_run(spark, runlog.saved_log(_bench_runs(spark, folder)), path)
+    return runlog.read_log(spark, path)
+
+
+def report_query_means(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.query_means(runlog.saved_log(_bench_runs(spark, folder)))
+
+
+def report_suite_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.suite_totals(runlog.saved_log(_bench_runs(spark, folder)))
+
+
+def report_duration_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.duration_labels(runlog.saved_log(_bench_runs(spark, folder)))
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.run_history(_bench_runs(spark, folder))
+
+
+def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.compare_with_baseline(runlog.saved_log(_bench_runs(spark, folder)))
