@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatstar.functions import conform
-from flatstar.operators import audits, runlog
+from flatstar.operators import audits, feed, runlog
 from flatstar.operators.flatten import flatten
 from flatstar.operators.layout import (bucket_of_file, read_stored, scan_flat, write_bucketed,
                                        write_flat)
 from flatstar.operators.stats import (analyze, column_stats, distinct_estimates,
                                       register_and_analyze, union_all)
 from flatstar.plans import flights
-from flatstar.schemas import (LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA, STAR_TABLES,
-                              table_columns)
+from flatstar.schemas import (FEED_SCHEMA, LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA,
+                              STAR_TABLES, table_columns, table_schema)
 from flatstar.session import fresh_path
 from flatstar.sources import fs
+from flatstar.sources.csv_text import export_table, read_lines
 from flatstar.sources.tables import (DEFAULT_STEMS, read_parquet_table, read_star, read_table,
                                      row_count_table)
 
@@ -266,3 +267,54 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.compare_with_baseline(runlog.saved_log(_bench_runs(spark, folder)))
+
+
+# ------------------------------------------------------------ raw CSV text
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet_table(spark, folder, "lineorder_feed", FEED_SCHEMA)
+
+
+def load_lineorder_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every good landed line into a typed fact table, set malformed
+    lines aside in a quarantine table, gather statistics; return the loaded
+    rows with their file and line."""
+    target = fresh_path(spark, "lineorder-loaded")
+    good, _ = feed.load_quarantined(spark, _feed(spark, folder), target,
+                                    fresh_path(spark, "lineorder-quarantine"))
+    register_and_analyze(spark, f"lineorder_loaded_{uuid.uuid4().hex[:12]}", target)
+    return good
+
+
+def load_lineorder_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed lines into a typed fact table, failing (and writing
+    nothing) on the first malformed line, then gather statistics."""
+    target = fresh_path(spark, "lineorder-bulk")
+    staged = fs.sibling(target, "staging")
+    try:
+        feed.strict_rows(_feed(spark, folder)).write.mode("errorifexists") \
+            .option("compression", "zstd").parquet(staged)
+        fs.rename(spark, staged, target)
+    finally:
+        fs.delete_own(spark, staged)
+    register_and_analyze(spark, f"lineorder_bulk_{uuid.uuid4().hex[:12]}", target)
+    return spark.read.schema(table_schema("lineorder")).parquet(target)
+
+
+def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.file_audit(_feed(spark, folder))
+
+
+def export_lineorder_csv(spark: SparkSession, folder: str, compression: str = "none") -> DataFrame:
+    """Write the fact table as headerless CSV text and read the lines back."""
+    path = export_table(read_table(spark, folder, "lineorder"), "lineorder",
+                        fresh_path(spark, "lineorder-csv"), compression)
+    return read_lines(spark, path)
+
+
+def export_customers_csv(spark: SparkSession, folder: str, compression: str = "none") -> DataFrame:
+    """Write the customer dimension as headerless CSV text, dirty addresses
+    quoted as needed, and read the lines back."""
+    path = export_table(read_table(spark, folder, "customer"), "customer",
+                        fresh_path(spark, "customers-csv"), compression)
+    return read_lines(spark, path)
