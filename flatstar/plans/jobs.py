@@ -19,16 +19,17 @@ from pyspark.sql import types as T
 from flatstar.functions import conform
 from flatstar.operators import audits, feed, runlog
 from flatstar.operators.flatten import flatten
-from flatstar.operators.layout import (bucket_of_file, read_stored, scan_flat, write_bucketed,
-                                       write_flat)
+from flatstar.operators.layout import (bucket_of_file, compact, read_stored, scan_flat,
+                                       stored_schema, write_bucketed, write_flat)
 from flatstar.operators.stats import (analyze, column_stats, distinct_estimates,
                                       register_and_analyze, union_all)
 from flatstar.plans import flights
-from flatstar.schemas import (FEED_SCHEMA, LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA,
+from flatstar.schemas import (FEED_SCHEMA, FLAT_COLUMNS, LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA,
                               STAR_TABLES, table_columns, table_schema)
 from flatstar.session import fresh_path
 from flatstar.sources import fs
-from flatstar.sources.csv_text import export_table, read_lines
+from flatstar.sources.csv_text import export_table, load_table, read_lines
+from flatstar.streaming import ingest, runlog_means
 from flatstar.sources.tables import (DEFAULT_STEMS, read_parquet_table, read_star, read_table,
                                      row_count_table)
 
@@ -318,3 +319,78 @@ def export_customers_csv(spark: SparkSession, folder: str, compression: str = "n
     path = export_table(read_table(spark, folder, "customer"), "customer",
                         fresh_path(spark, "customers-csv"), compression)
     return read_lines(spark, path)
+
+
+# -------------------------------------------------------------- streaming
+
+def stream_query_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the star folder's benchmark log through the live per-query
+    means and read the published result once every row has arrived."""
+    result = fresh_path(spark, "run-log-means")
+    query = runlog_means.stream_means(spark, f"{folder.rstrip('/')}/bench_runs.parque[t]",
+                                      result, fresh_path(spark, "run-log-means-checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(result)
+
+
+def ingest_landing(spark: SparkSession, landing: str, root: str,
+                   max_files_per_trigger: int = 8) -> tuple[str, str]:
+    """Load every file landed so far under ``landing`` into ``root``/loaded
+    and ``root``/quarantine, resuming from ``root``/checkpoint."""
+    target, quarantine = f"{root}/loaded", f"{root}/quarantine"
+    ingest.ingest(spark, landing, target, quarantine, f"{root}/checkpoint",
+                  max_files_per_trigger).awaitTermination()
+    return target, quarantine
+
+
+def flatten_landing(spark: SparkSession, landing: str, folder: str, root: str) -> DataFrame:
+    """Append the good lines landed under ``landing``, joined to the star
+    folder's dimensions, to a streaming flat table under ``root``."""
+    t = read_star(spark, folder)
+    ingest.stream_flat(spark, landing, t["customer"], t["supplier"], t["part"],
+                       f"{root}/flat", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(stored_schema()).parquet(f"{root}/flat").select(*FLAT_COLUMNS)
+
+
+def compact_ingested(spark: SparkSession, target: str, compacted: str,
+                     max_files_per_year: int = 2) -> DataFrame:
+    """Rewrite a streaming load's small files into few date-ordered files
+    per order year at a new location and read them back."""
+    compact(ingest.read_ingested(spark, target), compacted, "lo_orderdate",
+            ["lo_orderkey", "lo_linenumber"], max_files_per_year)
+    return spark.read.schema(ingest.INGESTED_SCHEMA).parquet(compacted) \
+        .select(*[f.name for f in ingest.INGESTED_SCHEMA.fields])
+
+
+# ------------------------------------------------------------- CSV import
+
+def import_star(spark: SparkSession, sources: dict[str, str], namespace: str,
+                location: str) -> DataFrame:
+    """Load raw CSV datasets (table -> path) into a new namespace as typed
+    tables, failing on any malformed line, with statistics after each.
+
+    Each table is loaded into its own folder through a staging folder and
+    registered in the catalog only once its load succeeded, so a failed
+    table stores nothing. Returns each stored table's row count.
+    """
+    if spark.catalog.databaseExists(namespace):
+        raise FileExistsError(f"namespace {namespace} already exists")
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{location}'")
+    stored = []
+    for table, path in sources.items():
+        df = load_table(spark, path, table, f"{location}/{table}")
+        name = f"{namespace}.{table}"
+        spark.catalog.createTable(name, path=f"{location}/{table}", source="parquet",
+                                  schema=table_schema(table))
+        analyze(spark, name)
+        stored.append((table, spark.table(name)))
+    return row_count_table(stored)
+
+
+def load_csv_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Load one table's CSV files into a fresh typed table (statistics
+    gathered) and return it."""
+    target = fresh_path(spark, f"{table}-loaded")
+    df = load_table(spark, source, table, target)
+    register_and_analyze(spark, f"{table}_{uuid.uuid4().hex[:12]}", target, columns=False)
+    return df

@@ -38,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "flatstar",
     settings = dict(SESSION_SETTINGS)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task.
+        settings["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})

@@ -150,23 +150,18 @@ def _unquote(raw: Column) -> Column:
     return F.replace(inner, F.lit('""'), F.lit('"'))
 
 
-def _field_checks(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, well-formed) of one raw field; ``raw`` is NULL when the
-    line has too few fields."""
-    quoted = raw.startswith('"')
-    form_ok = raw.isNotNull() & (~raw.contains('"') | raw.rlike(_QUOTED))
-    text = F.when(quoted, _unquote(raw)).otherwise(raw)
-    is_null = raw == F.lit("")
+def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
-        return F.when(is_null, F.lit(None).cast("string")).otherwise(text), form_ok
+        return text
     if isinstance(dtype, T.DateType):
-        parsed = F.try_to_date(text, "yyyy-MM-dd")
-        ok = is_null | (text.rlike(_DATE) & parsed.isNotNull())
-        return F.when(is_null, F.lit(None).cast("date")).otherwise(parsed), form_ok & ok
-    sql_type = dtype.simpleString()
-    parsed = text.try_cast(sql_type)
-    ok = is_null | (text.rlike(_INTEGER) & parsed.isNotNull())
-    return F.when(is_null, F.lit(None).cast(sql_type)).otherwise(parsed), form_ok & ok
+        return F.try_to_date(text, "yyyy-MM-dd")
+    return text.try_cast(dtype.simpleString())
+
+
+def _pattern(dtype: T.DataType) -> str | None:
+    if isinstance(dtype, T.StringType):
+        return None
+    return _DATE if isinstance(dtype, T.DateType) else _INTEGER
 
 
 def parse_lines(df: DataFrame, table: str = "lineorder", line_col: str = "line") -> DataFrame:
@@ -177,25 +172,41 @@ def parse_lines(df: DataFrame, table: str = "lineorder", line_col: str = "line")
     commas outside double quotes into the table's fields plus an empty
     filler; numbers are base 10 and fit their column, dates are real
     ``yyyy-MM-dd`` days, an unquoted empty field is NULL and quoted "" is an
-    empty string. Everything runs as built-in expressions inside whole-stage
-    code generation.
+    empty string.
+
+    Everything is built-in expressions. The work is laid out in thin
+    projections (split once, take the raw fields, unquote, convert, judge) so
+    that each intermediate is computed once and every generated method stays
+    small.
     """
     columns = STAR_TABLES[table][0]
     n = len(columns) + 1
-    # Split once into an array column, then take the raw fields out once;
-    # each later expression reads these columns instead of re-splitting.
-    split = df.withColumn("_fields", F.split(F.regexp_replace(F.col(line_col), r"\r\z", ""),
-                                             _SPLIT, -1))
-    raws = split.select("*", *[F.when(F.size("_fields") >= i, F.element_at("_fields", F.lit(i)))
-                               .alias(f"_raw{i}") for i in range(1, n + 1)])
-    good = (F.size("_fields") == n) & (F.col(f"_raw{n}") == F.lit(""))
-    values = []
-    for i, (name, dtype) in enumerate(columns, start=1):
-        value, ok = _field_checks(F.col(f"_raw{i}"), dtype)
-        values.append((name, value))
+    keep = df.columns
+    step = df.withColumn("_fields", F.split(F.regexp_replace(F.col(line_col), r"\r\z", ""),
+                                            _SPLIT, -1))
+    step = step.select(*keep, F.size("_fields").alias("_count"), *[
+        F.when(F.size("_fields") >= i, F.element_at("_fields", F.lit(i))).alias(f"_raw{i}")
+        for i in range(1, n + 1)])
+    step = step.select(*keep, "_count", f"_raw{n}", *[
+        c for i in range(1, n) for c in (
+            F.col(f"_raw{i}"),
+            F.when(F.col(f"_raw{i}").startswith('"'), _unquote(F.col(f"_raw{i}")))
+            .otherwise(F.col(f"_raw{i}")).alias(f"_txt{i}"))])
+    step = step.select(*keep, "_count", *[f"_raw{i}" for i in range(1, n + 1)],
+                       *[f"_txt{i}" for i in range(1, n)], *[
+        F.when(F.col(f"_raw{i}") == F.lit(""), F.lit(None))
+        .otherwise(_typed(F.col(f"_txt{i}"), dtype)).alias(f"_val{i}")
+        for i, (_, dtype) in enumerate(columns, start=1)])
+    good = (F.col("_count") == n) & (F.col(f"_raw{n}") == F.lit(""))
+    for i, (_, dtype) in enumerate(columns, start=1):
+        raw, txt, val = F.col(f"_raw{i}"), F.col(f"_txt{i}"), F.col(f"_val{i}")
+        ok = raw.isNotNull() & (~raw.contains('"') | raw.rlike(_QUOTED))
+        pattern = _pattern(dtype)
+        if pattern is not None:
+            ok = ok & ((raw == F.lit("")) | (txt.rlike(pattern) & val.isNotNull()))
         good = good & F.coalesce(ok, F.lit(False))
-    checked = raws.select("*", F.coalesce(good, F.lit(False)).alias("well_formed"),
-                          *[v.alias(f"_val_{name}") for name, v in values])
-    return checked.select(*df.columns, "well_formed",
-                          *[F.when(F.col("well_formed"), F.col(f"_val_{name}")).alias(name)
-                            for name, _ in values])
+    step = step.select(*keep, *[f"_val{i}" for i in range(1, n)],
+                       F.coalesce(good, F.lit(False)).alias("well_formed"))
+    return step.select(*keep, "well_formed", *[
+        F.when(F.col("well_formed"), F.col(f"_val{i}")).cast(dtype).alias(name)
+        for i, (name, dtype) in enumerate(columns, start=1)])
