@@ -191,11 +191,10 @@ def bucket_of_file() -> Column:
         .cast("int")
 
 
-def compact(spark: SparkSession, source: str, target: str, date_col: str,
-            tie_keys: list[str], max_files_per_year: int, codec: str = "zstd",
-            schema: T.StructType | None = None) -> str:
-    """Rewrite the many small files at ``source`` into few date-ordered files
-    at a new location ``target``; the source is only read.
+def compact(df: DataFrame, target: str, date_col: str, tie_keys: list[str],
+            max_files_per_year: int, codec: str = "zstd") -> str:
+    """Rewrite the many small files read by ``df`` into few date-ordered
+    files at a new location ``target``; the source is only read.
 
     Each order year is cut into at most ``max_files_per_year`` slices at
     approximate quantiles of the date (one small distributed aggregate; the
@@ -205,10 +204,9 @@ def compact(spark: SparkSession, source: str, target: str, date_col: str,
     """
     if max_files_per_year < 1:
         raise ValueError("max_files_per_year must be at least 1")
+    spark = df.sparkSession
     if fs.exists(spark, target):
         raise FileExistsError(f"compaction target {target} already exists")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(source)
     columns = df.columns
     day = F.datediff(F.col(date_col), F.lit(_dt.date(1970, 1, 1)))
     df = df.withColumn("order_year", F.year(date_col))

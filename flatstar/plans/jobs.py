@@ -23,12 +23,13 @@ from flatstar.operators.layout import (bucket_of_file, compact, read_stored, sca
                                        stored_schema, write_bucketed, write_flat)
 from flatstar.operators.stats import (analyze, column_stats, distinct_estimates,
                                       register_and_analyze, union_all)
-from flatstar.plans import flights
+from flatstar.plans import flights, suite
 from flatstar.schemas import (FEED_SCHEMA, FLAT_COLUMNS, LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA,
                               STAR_TABLES, table_columns, table_schema)
 from flatstar.session import fresh_path
 from flatstar.sources import fs
-from flatstar.sources.csv_text import export_table, load_table, read_lines
+from flatstar.sources import generate
+from flatstar.sources.csv_text import export_table, load_table, read_csv, read_lines
 from flatstar.streaming import ingest, runlog_means
 from flatstar.sources.tables import (DEFAULT_STEMS, read_parquet_table, read_star, read_table,
                                      row_count_table)
@@ -394,3 +395,105 @@ def load_csv_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     df = load_table(spark, source, table, target)
     register_and_analyze(spark, f"{table}_{uuid.uuid4().hex[:12]}", target, columns=False)
     return df
+
+
+# -------------------------------------------------------------- generator
+
+# Order lines per unit of scale (1,500,000 orders of four lines on average).
+LINES_PER_SCALE = 6_000_000
+
+
+def scale_of(spark: SparkSession, folder: str) -> float:
+    """The scale factor matching the star folder's fact table size."""
+    return read_table(spark, folder, "lineorder").count() / LINES_PER_SCALE
+
+
+def _generated(spark: SparkSession, folder: str, table: str, seed: int) -> DataFrame:
+    # Only the layout of the folder's table is used, to check the columns.
+    layout = read_table(spark, folder, table).columns
+    df = generate.GENERATORS[table](spark, scale_of(spark, folder), seed)
+    assert df.columns == layout
+    return df
+
+
+def generate_customers(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Customers generated at the folder's scale."""
+    return _generated(spark, folder, "customer", seed)
+
+
+def generate_suppliers(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return _generated(spark, folder, "supplier", seed)
+
+
+def generate_parts(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return _generated(spark, folder, "part", seed)
+
+
+def generate_lineorder(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return _generated(spark, folder, "lineorder", seed)
+
+
+def generate_star(spark: SparkSession, scale: float, seed: int, target: str,
+                  compression: str = "gzip") -> DataFrame:
+    """Generate the four tables and write each as headerless CSV under a new
+    folder ``target`` (compressed unless ``compression`` is "none"); return
+    each table's row count read back from its files."""
+    if fs.exists(spark, target):
+        raise FileExistsError(f"{target} already exists")
+    written = []
+    for table, make in generate.GENERATORS.items():
+        path = export_table(make(spark, scale, seed), table, f"{target}/{table}", compression)
+        written.append((table, read_csv(spark, path, table, multi_line=False)))
+    return row_count_table(written)
+
+
+def generate_star_data(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Generate the four tables at the folder's scale as compressed CSV."""
+    return generate_star(spark, scale_of(spark, folder), seed, fresh_path(spark, "generated"))
+
+
+# ---------------------------------------------------------- benchmarking
+
+def run_benchmark_suite(spark: SparkSession, folder: str, iterations: int = 3,
+                        test_name: str = "baseline") -> DataFrame:
+    """Store the folder's flat table, then run the thirteen queries on it:
+    one warm-up and ``iterations`` timed runs each, results and log saved."""
+    root = fresh_path(spark, "suite")
+    target = build_flat(spark, folder, f"{root}/flat")
+    return suite.run_suite(spark, lambda: read_stored(spark, target), root, "flat", test_name,
+                           iterations)
+
+
+def settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the suite on the folder's stored flat table under each settings
+    variant and compare every query's mean time with the default's."""
+    root = fresh_path(spark, "settings-sweep")
+    target = build_flat(spark, folder, f"{root}/flat", analyze=False)
+    return suite.settings_sweep(spark, lambda: read_stored(spark, target), root, "flat")
+
+
+def scale_sweep(spark: SparkSession, folder: str, fractions=(0.25, 0.5, 1.0),
+                seed: int = 42) -> DataFrame:
+    """Generate, store, flatten and benchmark at fractions of the folder's
+    scale, and report per scale and query the mean time, the result rows and
+    the time per million flat rows."""
+    root = fresh_path(spark, "scale-sweep")
+    base = scale_of(spark, folder)
+    out = None
+    for k, fraction in enumerate(fractions):
+        scale = base * fraction
+        tables = {t: make(spark, scale, seed) for t, make in generate.GENERATORS.items()}
+        star = f"{root}/star-{k}"
+        for table, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{star}/{DEFAULT_STEMS[table]}.parquet")
+        target = build_flat(spark, star, f"{root}/flat-{k}", analyze=False)
+        flat_rows_n = read_stored(spark, target).count()
+        runs = suite.run_suite(spark, lambda t=target: read_stored(spark, t), f"{root}/run-{k}",
+                               f"flat-{k}", "scale", iterations=1, show_report=False)
+        part = (runs.groupBy("query_name")
+                .agg(F.avg("duration_ms").alias("mean_ms"), F.max("result_rows").alias("result_rows"))
+                .select(F.lit(scale).alias("scale"), F.lit(flat_rows_n).alias("flat_rows"),
+                        "query_name", "mean_ms", "result_rows",
+                        (F.col("mean_ms") / F.lit(max(flat_rows_n, 1) / 1e6)).alias("ms_per_million_rows")))
+        out = part if out is None else out.unionByName(part)
+    return out
