@@ -36,6 +36,17 @@ def date_range(flat: DataFrame | None, start: str, end: str) -> Column:
     return pred
 
 
+def sorted_result(df: DataFrame, *order: Column) -> DataFrame:
+    """Totally order a small aggregated result.
+
+    Flight results have at most one row per combination of years, nations,
+    cities, categories or brands, so the aggregate is moved to a single
+    partition and sorted there; this avoids the sampling job that a global
+    range-partitioned sort would start for every query.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 # ------------------------------------------------------------------ flight 1
 
 def flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo=None, qty_hi=None,
@@ -90,7 +101,8 @@ def _flight2(flat: DataFrame, preds: list[Column]) -> DataFrame:
     return (where(flat, *preds)
             .groupBy(order_year().alias("year"), F.col("p_brand"))
             .agg(F.sum("lo_revenue").alias("sum"))
-            .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("p_brand"))
+            .transform(lambda d: sorted_result(d, F.asc_nulls_last("year"),
+                                               F.asc_nulls_last("p_brand")))
             .select("sum", "year", "p_brand"))
 
 
@@ -127,7 +139,8 @@ def _flight3(flat: DataFrame, preds: list[Column], cust: str, supp: str) -> Data
     return (where(flat, *preds)
             .groupBy(F.col(cust), F.col(supp), order_year().alias("year"))
             .agg(F.sum("lo_revenue").alias("revenue"))
-            .orderBy(F.asc_nulls_last("year"), F.desc_nulls_first("revenue"))
+            .transform(lambda d: sorted_result(d, F.asc_nulls_last("year"),
+                                               F.desc_nulls_first("revenue")))
             .select(cust, supp, "year", "revenue"))
 
 
@@ -180,7 +193,8 @@ def _flight4(flat: DataFrame, preds: list[Column], keys: list[str]) -> DataFrame
     return (where(flat, *preds)
             .groupBy(order_year().alias("year"), *[F.col(k) for k in keys])
             .agg(F.sum(profit()).alias("profit"))
-            .orderBy(F.asc_nulls_last("year"), *[F.asc_nulls_last(k) for k in keys])
+            .transform(lambda d: sorted_result(d, F.asc_nulls_last("year"),
+                                               *[F.asc_nulls_last(k) for k in keys]))
             .select("year", *keys, "profit"))
 
 
