@@ -90,10 +90,10 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
     target = target.rstrip("/")
-    target_exists = fs.exists(spark_of(flat), target)
+    spark = flat.sparkSession
+    target_exists = fs.exists(spark, target)
     if target_exists and mode == "errorifexists":
         raise FileExistsError(f"flat table {target} already exists")
-    spark = spark_of(flat)
     rows = checked_flat(flat) if check else flat.select(*FLAT_COLUMNS)
     staged = fs.sibling(target, "staging")
     try:
@@ -110,10 +110,6 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     return target
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def stored_schema() -> T.StructType:
     return T.StructType(FLAT_SCHEMA.fields + [T.StructField(PERIOD_COLUMN, T.DateType(), True)])
 
@@ -150,22 +146,6 @@ def scan_flat(spark: SparkSession, path: str, start: str | _dt.date | None = Non
     return df.select(*FLAT_COLUMNS)
 
 
-def scan_flat_for(spark: SparkSession, path: str, every: str = "year") -> DataFrame:
-    """A stored flat table whose flight-query date filters prune partitions.
-
-    Returns the 38 columns plus ``period_start``; use with
-    :func:`pruned_filter` to add the partition bound matching a date range.
-    """
-    return read_stored(spark, path)
-
-
-def pruned_filter(start: str | _dt.date, end: str | _dt.date, every: str = "year") -> Column:
-    """The date range plus the partition bounds that let Spark skip periods."""
-    s, e = _as_date(start), _as_date(end)
-    return ((F.col(PERIOD_COLUMN) >= F.lit(_floor(s, every))) & (F.col(PERIOD_COLUMN) < F.lit(e))
-            & during("lo_orderdate", s, e))
-
-
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
                    sort: bool = True, codec: str = "zstd") -> str:
     """Store ``df`` as catalog table ``table`` at ``path`` in ``buckets``

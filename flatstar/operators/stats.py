@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.02
 
 
-def _as_text(df: DataFrame, column: str, value):
-    # Integers in base 10, dates as yyyy-MM-dd, text unchanged.
-    return value.cast("string")
-
-
 def column_stats(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs and the smallest and largest non-NULL value
-    compared in the column's own type, written as text."""
+    compared in the column's own type, written as text (integers in base 10,
+    dates as yyyy-MM-dd, text unchanged)."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs += [F.count(F.col(c)).alias(f"_n{i}"),
