@@ -83,13 +83,17 @@ def ingest(spark: SparkSession, landing: str, target: str, quarantine: str,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("_pos", F.monotonically_increasing_id()) \
             .persist(StorageLevel.MEMORY_AND_DISK)
+        # A batch is bounded by the trigger size, so its parsed lines are
+        # kept for the two writes: each line is parsed once, and the filters
+        # on the verdict stay above the stored rows.
+        parsed = parse_lines(number_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parsed = parse_lines(number_lines(lines))
             _write_batch(parsed.where("well_formed")
                          .select(*ORIGIN, *table_columns("lineorder")), target, batch_id)
             _write_batch(parsed.where(~F.col("well_formed"))
                          .select(*ORIGIN, "arrived_at", "line"), quarantine, batch_id)
         finally:
+            parsed.unpersist()
             lines.unpersist()
 
     writer = (landed_lines(spark, landing, max_files_per_trigger).writeStream

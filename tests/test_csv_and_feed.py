@@ -106,3 +106,28 @@ def test_file_audit_late_and_retry(spark):
     assert got["f.0001"].late and got["f.0001.retry"].late and not got["f.0002"].late
     assert got["f.0002"].bad_lines == 1 and got["f.0002"].good_lines == 1
     assert got["f.0001.retry"].retry and not got["f.0001"].retry
+
+
+def _feed_rows(spark, lines):
+    import datetime as dt
+    rows = [("f.0001", i, dt.datetime(2026, 3, 1), line) for i, line in enumerate(lines, start=1)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, arrived_at timestamp_ntz, line string")
+
+
+def test_quarantine_keeps_bad_lines_unchanged(spark):
+    lines = [line for line, _ in CASES]
+    good, bad = feed.load_quarantined(spark, _feed_rows(spark, lines), fresh_path(spark, "q-good"),
+                                      fresh_path(spark, "q-bad"))
+    assert bad.columns == ["file_name", "line_no", "arrived_at", "line"]
+    assert sorted((r.line_no, r.line) for r in bad.collect()) == \
+        [(i, line) for i, (line, ok) in enumerate(CASES, start=1) if not ok]
+    expected = parse_lines(_feed_rows(spark, lines)).where("well_formed") \
+        .select("file_name", "line_no", *table_columns("lineorder"))
+    assert as_multiset(good.collect()) == as_multiset(expected.collect())
+
+
+def test_quarantine_is_empty_table_for_clean_feed(spark):
+    good, bad = feed.load_quarantined(spark, _feed_rows(spark, [GOOD, GOOD]), fresh_path(spark, "q-good"),
+                                      fresh_path(spark, "q-bad"))
+    assert good.count() == 2 and bad.count() == 0
+    assert bad.columns == ["file_name", "line_no", "arrived_at", "line"]
