@@ -6,12 +6,15 @@ aggregation on every task), then unpivoted to one row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Relative standard deviation of the distinct-count sketch. The estimate is
-# then within 10% of the exact count with a wide margin (five deviations).
-DISTINCT_RSD = 0.02
+# Sketch size: 2^12 registers give a relative standard error of about 1.6%,
+# so the estimate is within 10% of the exact count with a wide margin (six
+# errors). Each column's sketch is one compact binary buffer, merged across
+# tasks, so the aggregate stays small whatever the column count.
+SKETCH_LG_K = 12
 
 
 def column_stats(df: DataFrame, table_name: str) -> DataFrame:
@@ -35,11 +38,27 @@ def column_stats(df: DataFrame, table_name: str) -> DataFrame:
                     "s.min_value", "s.max_value"))
 
 
-def distinct_estimates(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per column: estimated distinct non-NULL values (HyperLogLog++ sketches
-    merged across tasks; text values are distinct when their bytes differ)."""
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}")
-                    for i, c in enumerate(df.columns)])
+def _sketch_key(col: str, dtype: T.DataType) -> Column:
+    """The value a column feeds its sketch: text as its bytes (values are
+    distinct when their bytes differ), dates as day numbers, small integers
+    widened; the sketch accepts integers, longs and bytes."""
+    if isinstance(dtype, T.StringType):
+        return F.col(col).cast("binary")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(col))
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return F.col(col).cast("int")
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.BinaryType)):
+        return F.col(col)
+    return F.col(col).cast("string").cast("binary")
+
+
+def distinct_estimates(df: DataFrame, table_name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per column: estimated distinct non-NULL values (HyperLogLog sketches
+    built on every task and merged; NULLs are skipped, an empty column
+    estimates 0)."""
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(f.name, f.dataType), lg_k))
+                    .alias(f"_d{i}") for i, f in enumerate(df.schema.fields)])
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("d"))
         for i, c in enumerate(df.columns)]))

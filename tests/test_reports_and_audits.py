@@ -90,6 +90,18 @@ def test_distinct_estimates_within_ten_percent(spark, sf001):
             assert abs(value - exact) <= 0.1 * exact, (table, column)
 
 
+def test_distinct_estimates_edge_values(spark):
+    from flatstar.operators.stats import distinct_estimates
+    # Text differing only in case, trailing blank or Unicode composition is
+    # distinct; NULLs and repeats add nothing; an all-NULL column gives 0.
+    rows = [("a", 1, dt.date(1992, 1, 1), None), ("A", 1, None, None), ("a ", None, dt.date(1992, 1, 1), None),
+            ("\u00e9", 2, dt.date(1998, 12, 31), None), ("e\u0301", 2, None, None), ("a", 3, None, None),
+            (None, -32768, None, None)]
+    df = spark.createDataFrame(rows, "t string, s smallint, d date, n bigint")
+    got = {r.column_name: r.distinct_estimate for r in distinct_estimates(df, "x").collect()}
+    assert got == {"t": 5.0, "s": 4.0, "d": 2.0, "n": 0.0}
+
+
 def test_orphan_audit_counts(spark):
     from flatstar.operators.audits import orphan_audit
     lines = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,)], "lo_custkey long")
