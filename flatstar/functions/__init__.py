@@ -1,7 +1,8 @@
 """Column expressions shared by the queries and jobs.
 
-All are built from ``pyspark.sql.functions`` so that they stay inside
-whole-stage code generation and can be pushed down where Spark allows.
+All are built-in Spark expressions (``pyspark.sql.functions`` or SQL text)
+so that they stay inside whole-stage code generation and can be pushed down
+where Spark allows.
 """
 
 from __future__ import annotations
@@ -19,65 +20,97 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date(value: str | _dt.date) -> Column:
-    return F.lit(_dt.date.fromisoformat(value) if isinstance(value, str) else value)
+def sql_name(col: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + col.replace("`", "``") + "`"
+
+
+def sql_literal(value) -> str:
+    """A Python value as a SQL literal of the same type: text quoted with
+    its backslashes and quotes escaped, dates as DATE literals, integers in
+    base 10 (an integer beyond 32 bits becomes a BIGINT literal)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return str(value) if -2**31 <= value < 2**31 else f"{value}L"
+    if isinstance(value, _dt.datetime):
+        raise TypeError("timestamps are not used as query parameters")
+    if isinstance(value, _dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def _day(value: str | _dt.date) -> _dt.date:
+    return _dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+def _date(value: str | _dt.date) -> str:
+    return sql_literal(_day(value))
 
 
 # ---------------------------------------------------------------- predicates
+#
+# Predicates are SQL text. A query's whole filter then reaches Spark as one
+# string, parsed once on the JVM, instead of one call from Python per column
+# operation; Catalyst sees exactly the same expressions, so the same filters
+# are pushed to the Parquet scan and the partition pruner.
 
-def eq(col: str | Column, value) -> Column:
+def eq(col: str, value) -> str:
     """Equality; text compares byte for byte and NULL never matches."""
-    return _col(col) == F.lit(value)
+    return f"{sql_name(col)} = {sql_literal(value)}"
 
 
-def lt(col: str | Column, value) -> Column:
+def lt(col: str, value) -> str:
     """Strict upper bound."""
-    return _col(col) < F.lit(value)
+    return f"{sql_name(col)} < {sql_literal(value)}"
 
 
-def between(col: str | Column, low, high) -> Column:
+def between(col: str, low, high) -> str:
     """Inclusive range; on text the order is bytewise, so 'MFGR#22210' lies
     between 'MFGR#2221' and 'MFGR#2228'."""
-    return _col(col).between(F.lit(low), F.lit(high))
+    return f"{sql_name(col)} BETWEEN {sql_literal(low)} AND {sql_literal(high)}"
 
 
-def during(col: str | Column, start: str | _dt.date, end: str | _dt.date) -> Column:
+def during(col: str, start: str | _dt.date, end: str | _dt.date) -> str:
     """Half-open date range ``start <= col < end`` on the bare column, so that
     Parquet receives both bounds as pushed filters."""
-    c = _col(col)
-    return (c >= _date(start)) & (c < _date(end))
+    return f"{sql_name(col)} >= {_date(start)} AND {sql_name(col)} < {_date(end)}"
 
 
-def one_of(col: str | Column, values: Iterable) -> Column:
+def one_of(col: str, values: Iterable) -> str:
     """Membership in a literal list."""
-    return _col(col).isin(list(values))
+    return f"{sql_name(col)} IN ({', '.join(sql_literal(v) for v in values)})"
 
 
-def where(df: DataFrame, *predicates: Column) -> DataFrame:
-    """Filter by the conjunction of the predicates."""
-    cond = None
-    for p in predicates:
-        cond = p if cond is None else (cond & p)
-    return df if cond is None else df.where(cond)
+def all_of(predicates: Iterable[str]) -> str:
+    """The conjunction of predicates (TRUE when there are none)."""
+    preds = [f"({p})" for p in predicates]
+    return " AND ".join(preds) if preds else "TRUE"
 
 
-# ------------------------------------------------------------------ measures
+def where(df: DataFrame, *predicates: str) -> DataFrame:
+    """Filter by the conjunction of the predicates."""
+    return df.where(all_of(predicates)) if predicates else df
 
-def order_year(col: str | Column = "lo_orderdate") -> Column:
-    """Calendar year of the order date, as an integer."""
-    return F.year(_col(col))
 
+# ------------------------------------------------------------------ measures
+#
+# Measures are SQL expressions over the flat columns.
 
-def discount_revenue() -> Column:
-    """Revenue given up through the discount: price times whole-percent
-    discount, in cents times percent (not divided by 100)."""
-    return F.col("lo_extendedprice") * F.col("lo_discount")
+# Calendar year of the order date, as an integer.
+ORDER_YEAR = "year(lo_orderdate)"
 
+# Revenue given up through the discount: price times whole-percent discount,
+# in cents times percent (not divided by 100).
+DISCOUNT_REVENUE = "lo_extendedprice * lo_discount"
 
-def profit() -> Column:
-    """Revenue less supply cost; the cost is per unit and is not multiplied
-    by the quantity."""
-    return F.col("lo_revenue") - F.col("lo_supplycost")
+# Revenue less supply cost; the cost is per unit and is not multiplied by
+# the quantity.
+PROFIT = "lo_revenue - lo_supplycost"
 
 
 def expected_revenue() -> Column:
@@ -124,7 +157,7 @@ def checked_order_date(col: str = "lo_orderdate", first: str = "1992-01-01",
     """The order date, or a job failure when it is NULL or outside
     ``[first, end)``: the table has no partition for such a row."""
     c = F.col(col)
-    ok = c.isNotNull() & (c >= _date(first)) & (c < _date(end))
+    ok = c.isNotNull() & (c >= F.lit(_day(first))) & (c < F.lit(_day(end)))
     return F.when(ok, c).otherwise(F.raise_error(F.concat(
         F.lit(f"{col} outside the partitions [{first}, {end}): "),
         F.coalesce(c.cast("string"), F.lit("NULL"))))).alias(col)

@@ -18,12 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatstar.functions import (between, discount_revenue, during, eq, lt, one_of,
-                                order_year, profit, where)
+from flatstar.functions import (DISCOUNT_REVENUE, ORDER_YEAR, PROFIT, all_of, between,
+                                during, eq, lt, one_of, sql_literal, sql_name, where)
 from flatstar.schemas import PERIOD_COLUMN, QUERY_NAMES
 
 
-def date_range(flat: DataFrame | None, start: str, end: str) -> Column:
+def date_range(flat: DataFrame | None, start: str, end: str) -> str:
     """``start <= lo_orderdate < end``; on a stored table partitioned by
     ``period_start`` also the partition bounds, since Spark prunes partitions
     only from filters on the partition column. The lower bound is the year of
@@ -31,8 +31,9 @@ def date_range(flat: DataFrame | None, start: str, end: str) -> Column:
     pred = during("lo_orderdate", start, end)
     if flat is not None and PERIOD_COLUMN in flat.columns:
         first = _dt.date.fromisoformat(start).replace(month=1, day=1)
-        pred = (pred & (F.col(PERIOD_COLUMN) >= F.lit(first))
-                & (F.col(PERIOD_COLUMN) < F.lit(_dt.date.fromisoformat(end))))
+        period = sql_name(PERIOD_COLUMN)
+        pred = (f"{pred} AND {period} >= {sql_literal(first)}"
+                f" AND {period} < {sql_literal(_dt.date.fromisoformat(end))}")
     return pred
 
 
@@ -50,7 +51,7 @@ def sorted_result(df: DataFrame, *order: Column) -> DataFrame:
 # ------------------------------------------------------------------ flight 1
 
 def flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo=None, qty_hi=None,
-                   qty_below=None) -> list[Column]:
+                   qty_below=None) -> list[str]:
     preds = [date_range(flat, date_from, date_to),
              between("lo_discount", disc_lo, disc_hi)]
     if qty_below is not None:
@@ -60,23 +61,23 @@ def flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo=None, qty_
     return preds
 
 
-def _flight1(flat: DataFrame, preds: list[Column]) -> DataFrame:
+def _flight1(flat: DataFrame, preds: list[str]) -> DataFrame:
     # Ungrouped sum: always one row, NULL when nothing matches.
-    return where(flat, *preds).agg(F.sum(discount_revenue()).alias("revenue"))
+    return where(flat, *preds).agg(F.expr(f"sum({DISCOUNT_REVENUE}) AS revenue"))
 
 
 def q1_1_filter(flat=None, date_from="1993-01-01", date_to="1994-01-01", disc_lo=1,
-                disc_hi=3, qty_below=25) -> list[Column]:
+                disc_hi=3, qty_below=25) -> list[str]:
     return flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_below=qty_below)
 
 
 def q1_2_filter(flat=None, date_from="1994-01-01", date_to="1994-02-01", disc_lo=4,
-                disc_hi=6, qty_lo=26, qty_hi=35) -> list[Column]:
+                disc_hi=6, qty_lo=26, qty_hi=35) -> list[str]:
     return flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo, qty_hi)
 
 
 def q1_3_filter(flat=None, date_from="1994-02-07", date_to="1994-02-14", disc_lo=5,
-                disc_hi=7, qty_lo=26, qty_hi=35) -> list[Column]:
+                disc_hi=7, qty_lo=26, qty_hi=35) -> list[str]:
     return flight1_filter(flat, date_from, date_to, disc_lo, disc_hi, qty_lo, qty_hi)
 
 
@@ -97,24 +98,24 @@ def q1_3(flat: DataFrame, **params) -> DataFrame:
 
 # ------------------------------------------------------------------ flight 2
 
-def _flight2(flat: DataFrame, preds: list[Column]) -> DataFrame:
+def _flight2(flat: DataFrame, preds: list[str]) -> DataFrame:
     return (where(flat, *preds)
-            .groupBy(order_year().alias("year"), F.col("p_brand"))
-            .agg(F.sum("lo_revenue").alias("sum"))
+            .groupBy(F.expr(f"{ORDER_YEAR} AS year"), "p_brand")
+            .agg(F.expr("sum(lo_revenue) AS sum"))
             .transform(lambda d: sorted_result(d, F.asc_nulls_last("year"),
                                                F.asc_nulls_last("p_brand")))
             .select("sum", "year", "p_brand"))
 
 
-def q2_1_filter(flat=None, category="MFGR#12", region="AMERICA") -> list[Column]:
+def q2_1_filter(flat=None, category="MFGR#12", region="AMERICA") -> list[str]:
     return [eq("p_category", category), eq("s_region", region)]
 
 
-def q2_2_filter(flat=None, brand_lo="MFGR#2221", brand_hi="MFGR#2228", region="ASIA") -> list[Column]:
+def q2_2_filter(flat=None, brand_lo="MFGR#2221", brand_hi="MFGR#2228", region="ASIA") -> list[str]:
     return [between("p_brand", brand_lo, brand_hi), eq("s_region", region)]
 
 
-def q2_3_filter(flat=None, brand="MFGR#2239", region="EUROPE") -> list[Column]:
+def q2_3_filter(flat=None, brand="MFGR#2239", region="EUROPE") -> list[str]:
     return [eq("p_brand", brand), eq("s_region", region)]
 
 
@@ -135,35 +136,35 @@ def q2_3(flat: DataFrame, **params) -> DataFrame:
 
 # ------------------------------------------------------------------ flight 3
 
-def _flight3(flat: DataFrame, preds: list[Column], cust: str, supp: str) -> DataFrame:
+def _flight3(flat: DataFrame, preds: list[str], cust: str, supp: str) -> DataFrame:
     return (where(flat, *preds)
-            .groupBy(F.col(cust), F.col(supp), order_year().alias("year"))
-            .agg(F.sum("lo_revenue").alias("revenue"))
+            .groupBy(cust, supp, F.expr(f"{ORDER_YEAR} AS year"))
+            .agg(F.expr("sum(lo_revenue) AS revenue"))
             .transform(lambda d: sorted_result(d, F.asc_nulls_last("year"),
                                                F.desc_nulls_first("revenue")))
             .select(cust, supp, "year", "revenue"))
 
 
 def q3_1_filter(flat=None, region="ASIA", date_from="1992-01-01",
-                date_to="1998-01-01") -> list[Column]:
+                date_to="1998-01-01") -> list[str]:
     return [eq("c_region", region), eq("s_region", region),
             date_range(flat, date_from, date_to)]
 
 
 def q3_2_filter(flat=None, nation="UNITED STATES", date_from="1992-01-01",
-                date_to="1998-01-01") -> list[Column]:
+                date_to="1998-01-01") -> list[str]:
     return [eq("c_nation", nation), eq("s_nation", nation),
             date_range(flat, date_from, date_to)]
 
 
 def q3_3_filter(flat=None, cities=("UNITED KI1", "UNITED KI5"), date_from="1992-01-01",
-                date_to="1998-01-01") -> list[Column]:
+                date_to="1998-01-01") -> list[str]:
     return [one_of("c_city", cities), one_of("s_city", cities),
             date_range(flat, date_from, date_to)]
 
 
 def q3_4_filter(flat=None, cities=("UNITED KI1", "UNITED KI5"), date_from="1997-12-01",
-                date_to="1998-01-01") -> list[Column]:
+                date_to="1998-01-01") -> list[str]:
     return q3_3_filter(flat, cities, date_from, date_to)
 
 
@@ -189,26 +190,26 @@ def q3_4(flat: DataFrame, **params) -> DataFrame:
 
 # ------------------------------------------------------------------ flight 4
 
-def _flight4(flat: DataFrame, preds: list[Column], keys: list[str]) -> DataFrame:
+def _flight4(flat: DataFrame, preds: list[str], keys: list[str]) -> DataFrame:
     return (where(flat, *preds)
-            .groupBy(order_year().alias("year"), *[F.col(k) for k in keys])
-            .agg(F.sum(profit()).alias("profit"))
+            .groupBy(F.expr(f"{ORDER_YEAR} AS year"), *keys)
+            .agg(F.expr(f"sum({PROFIT}) AS profit"))
             .transform(lambda d: sorted_result(d, F.asc_nulls_last("year"),
                                                *[F.asc_nulls_last(k) for k in keys]))
             .select("year", *keys, "profit"))
 
 
-def q4_1_filter(flat=None, region="AMERICA", mfgrs=("MFGR#1", "MFGR#2")) -> list[Column]:
+def q4_1_filter(flat=None, region="AMERICA", mfgrs=("MFGR#1", "MFGR#2")) -> list[str]:
     return [eq("c_region", region), eq("s_region", region), one_of("p_mfgr", mfgrs)]
 
 
 def q4_2_filter(flat=None, region="AMERICA", mfgrs=("MFGR#1", "MFGR#2"),
-                date_from="1997-01-01", date_to="1998-01-01") -> list[Column]:
+                date_from="1997-01-01", date_to="1998-01-01") -> list[str]:
     return q4_1_filter(flat, region, mfgrs) + [date_range(flat, date_from, date_to)]
 
 
 def q4_3_filter(flat=None, nation="UNITED STATES", category="MFGR#14",
-                date_from="1997-01-01", date_to="1998-01-01") -> list[Column]:
+                date_from="1997-01-01", date_to="1998-01-01") -> list[str]:
     return [eq("s_nation", nation), eq("p_category", category),
             date_range(flat, date_from, date_to)]
 
@@ -232,7 +233,7 @@ def q4_3(flat: DataFrame, **params) -> DataFrame:
 # ------------------------------------------------------------------ registry
 
 # Query name -> (query, filter builder, group keys or None for flight 1).
-FLIGHTS: dict[str, tuple[Callable[..., DataFrame], Callable[..., list[Column]], list | None]] = {
+FLIGHTS: dict[str, tuple[Callable[..., DataFrame], Callable[..., list[str]], list | None]] = {
     "Query 1.1": (q1_1, q1_1_filter, None),
     "Query 1.2": (q1_2, q1_2_filter, None),
     "Query 1.3": (q1_3, q1_3_filter, None),
@@ -250,13 +251,6 @@ FLIGHTS: dict[str, tuple[Callable[..., DataFrame], Callable[..., list[Column]],
 assert list(FLIGHTS) == QUERY_NAMES
 
 
-def _and(preds: list[Column]) -> Column:
-    out = preds[0]
-    for p in preds[1:]:
-        out = out & p
-    return out
-
-
 def query_match_counts(flat: DataFrame) -> DataFrame:
     """Per flight query: flat rows passing its filter and rows it returns.
 
@@ -266,7 +260,7 @@ def query_match_counts(flat: DataFrame) -> DataFrame:
     aggregation runs before the shuffle, so the shuffle carries one row per
     task and group, never per flat row.
     """
-    year = order_year()
+    year = F.expr(ORDER_YEAR)
     tags = []
     for name, (_, make_filter, keys) in FLIGHTS.items():
         if keys is None:
@@ -274,7 +268,7 @@ def query_match_counts(flat: DataFrame) -> DataFrame:
         else:
             group = F.to_json(F.struct(*[(year if k == "year" else F.col(k)).alias(k)
                                          for k in keys]))
-        tags.append(F.when(F.coalesce(_and(make_filter(flat)), F.lit(False)),
+        tags.append(F.when(F.expr(f"coalesce({all_of(make_filter(flat))}, FALSE)"),
                            F.struct(F.lit(name).alias("query_name"), group.alias("grp"))))
     hits = (flat.select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
             .select("t.query_name", "t.grp"))
@@ -294,9 +288,9 @@ def query_match_counts(flat: DataFrame) -> DataFrame:
 def flat_totals_by_year(flat: DataFrame) -> DataFrame:
     """Per order year: flat rows and sums of revenue, supply cost and
     discount revenue, for reconciling the flat table with its sources."""
-    return (flat.groupBy(order_year().alias("year"))
+    return (flat.groupBy(F.expr(f"{ORDER_YEAR} AS year"))
             .agg(F.count(F.lit(1)).alias("flat_rows"),
                  F.sum("lo_revenue").alias("revenue"),
                  F.sum("lo_supplycost").alias("supplycost"),
-                 F.sum(discount_revenue()).alias("discount_revenue"))
+                 F.expr(f"sum({DISCOUNT_REVENUE}) AS discount_revenue"))
             .orderBy(F.asc_nulls_last("year")))
