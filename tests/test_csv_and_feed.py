@@ -131,3 +131,18 @@ def test_quarantine_is_empty_table_for_clean_feed(spark):
                                       fresh_path(spark, "q-bad"))
     assert good.count() == 2 and bad.count() == 0
     assert bad.columns == ["file_name", "line_no", "arrived_at", "line"]
+
+
+def test_later_first_arrival_matches_brute_force(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    # Made-up names and arrivals, including equal arrivals and names that
+    # differ only in case or length.
+    names = sorted({f"{rng.choice('abAB')}{rng.randrange(300):03d}{rng.choice(['', 'x'])}" for _ in range(400)})
+    rows = [(n, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=rng.randrange(50))) for n in names]
+    df = spark.createDataFrame(rows, "base string, first_arrival timestamp_ntz").repartition(5)
+    got = {r.base: r.later_names_first for r in feed.later_first_arrival(df).collect()}
+    enc = {n: n.encode() for n in names}
+    expected = {n: min((a for m, a in rows if enc[m] > enc[n]), default=None) for n in names}
+    assert got == expected
