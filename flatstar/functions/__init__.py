@@ -97,6 +97,12 @@ def where(df: DataFrame, *predicates: str) -> DataFrame:
     return df.where(all_of(predicates)) if predicates else df
 
 
+def count_where(df: DataFrame, *predicates: str) -> DataFrame:
+    """One row, ``rows``: the number of rows passing every predicate (each
+    task counts its own rows; only the partial counts are combined)."""
+    return where(df, *predicates).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
 # ------------------------------------------------------------------ measures
 #
 # Measures are SQL expressions over the flat columns.

@@ -24,3 +24,12 @@ def test_numeric_and_date_literals(spark):
     assert [r.i for r in where(df, during("d", "1994-01-01", "1995-01-01")).collect()] == [2]
     assert sql_literal(dt.date(1994, 2, 7)) == "DATE'1994-02-07'"
     assert where(df).count() == 3
+
+
+def test_count_where_counts_rows_passing_all(spark):
+    from flatstar.functions import count_where
+    df = spark.createDataFrame([(1, "A"), (1, "A"), (2, None), (None, "A")], "k int, t string")
+    assert count_where(df, eq("t", "A")).first().rows == 3
+    assert count_where(df, eq("t", "A"), eq("k", 1)).first().rows == 2
+    assert count_where(df, eq("t", "zzz")).first().rows == 0
+    assert count_where(df).first().rows == 4
