@@ -44,7 +44,7 @@ READ_OPTIONS = {
 
 COMPRESSIONS = ("none", "gzip", "bzip2")
 
-_NEEDS_QUOTES = r'(?s)^$|[,"\r\n]|^\s|\s$'
+_NEEDS_QUOTES = r'(?s)^\z|[,"\r\n]|^\s|\s\z'
 
 
 def csv_field(col: Column, dtype: T.DataType) -> Column:

@@ -16,9 +16,9 @@ FLIGHT_KEYS = ["q1_1", "q1_2", "q1_3", "q2_1", "q2_2", "q2_3", "q3_1", "q3_2", "
                "q4_1", "q4_2", "q4_3"]
 
 
-@pytest.mark.parametrize("key", FLIGHT_KEYS + ["flat_totals_by_year"])
+@pytest.mark.parametrize("key", FLIGHT_KEYS + ["flat_totals_by_year", "query_match_counts"])
 def test_matches_reference_sql(spark, sf001, key):
-    job = getattr(jobs, f"flight_{key}") if key.startswith("q") else jobs.flat_totals_by_year
+    job = getattr(jobs, f"flight_{key}") if key in FLIGHT_KEYS else getattr(jobs, key)
     got = job(spark, sf001).collect()
     expected = duck(sf001).execute(reference_sql()[key]).fetchall()
     assert as_multiset(got) == as_multiset(expected)
