@@ -19,7 +19,7 @@ WITH_SQL = ["join_orphan_audit", "duplicate_line_audit", "revenue_rule_audit",
             "validate_dimension_labels", "table_stats", "save_run_log", "report_query_means",
             "report_suite_totals", "report_duration_labels", "run_history", "compare_runs",
             "export_customers_csv", "export_lineorder_csv", "store_star_tables",
-            "load_lineorder_quarantine"]
+            "load_lineorder_quarantine", "feed_file_audit"]
 
 
 @pytest.mark.parametrize("key", WITH_SQL)
