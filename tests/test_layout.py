@@ -106,7 +106,23 @@ def test_bucketing_keeps_orders_together(spark, sf001):
     per_order = rows.groupBy("lo_orderkey").agg(F.countDistinct("bucket").alias("b"))
     assert per_order.where("b > 1").count() == 0
     assert rows.count() == read_table(spark, sf001, "lineorder").count()
-    assert rows.agg(F.min("bucket"), F.max("bucket")).first() >= (0, 0)
+    # The stored bucket is Spark's bucket hash of the key, the same on every
+    # run and for every table bucketed the same way.
+    expected = F.pmod(F.hash("lo_orderkey"), F.lit(16))
+    assert rows.where(~F.col("bucket").between(0, 15) | (F.col("bucket") != expected)).count() == 0
+
+
+def test_bucketing_null_and_repeated_keys(spark):
+    df = spark.createDataFrame([(None, 1), (None, 2), (7, 3), (7, 3), (8, 4)], "k bigint, v int")
+    table = f"bucketed_{fresh_path(spark, 'x').rsplit('-', 1)[1]}"
+    write_bucketed(df, table, fresh_path(spark, "bucketed"), "k", 4)
+    from flatstar.operators.layout import bucket_of_file
+    got = spark.table(table).select("k", "v", bucket_of_file().alias("bucket")).collect()
+    assert sorted((r.v for r in got)) == [1, 2, 3, 3, 4]
+    assert len({r.bucket for r in got if r.k is None}) == 1
+    assert len({r.bucket for r in got if r.k == 7}) == 1
+    spec = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    assert spec.get("Num Buckets") == "4" and "k" in spec.get("Bucket Columns", "")
 
 
 def test_compaction_caps_files_and_sorts(spark, sf001):
