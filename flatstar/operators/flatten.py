@@ -13,8 +13,9 @@ sizes are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatstar.functions import checked_labels, checked_order_date
 from flatstar.schemas import (CUSTOMER_COLUMNS, FLAT_COLUMNS, FLAT_END_DAY,
@@ -23,24 +24,39 @@ from flatstar.schemas import (CUSTOMER_COLUMNS, FLAT_COLUMNS, FLAT_END_DAY,
 # Default largest dimension, in estimated bytes, that may be broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Estimated bytes per dimension row, from the fixed schemas (long key plus a
-# handful of short strings).
-_ROW_BYTES = {"c_custkey": 200, "s_suppkey": 180, "p_partkey": 180}
+# Smallest in-memory size of a dimension row: a null bitmap word plus one
+# 8-byte slot per column (a key and at least one more column).
+_MIN_ROW_BYTES = 24
+
+
+def _row_bytes(dim: DataFrame) -> Column:
+    """In-memory size of a row as Spark holds it in a broadcast table: a null
+    bitmap word, one 8-byte slot per column and the bytes of each text value
+    rounded up to whole words."""
+    size = F.lit(8 + 8 * len(dim.columns))
+    for f in dim.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.ceil(F.octet_length(F.col(f.name)) / 8) * 8, F.lit(0))
+    return size
 
 
 def dimension_fits_broadcast(dim: DataFrame, key: str,
                              limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Check a dimension's size before broadcasting it.
 
-    Counts its rows (a footer-only scan on Parquet) and compares rows times
-    the estimated row width with ``limit_bytes``.
+    Reads at most as many rows as could fit under ``limit_bytes`` (plus one)
+    and sums their in-memory size, text values included, so a dimension with
+    long or dirty text is measured, not guessed. The scan stops early for a
+    dimension too large to broadcast. ``key`` names the join key, which must
+    be one of the dimension's columns.
     """
-    if limit_bytes <= 0:
+    if limit_bytes <= 0 or key not in dim.columns:
         return False
-    width = _ROW_BYTES.get(key, 256)
-    max_rows = limit_bytes // width
-    # ``limit`` stops the count as soon as the bound is exceeded.
-    return dim.select(key).limit(max_rows + 1).count() <= max_rows
+    max_rows = limit_bytes // _MIN_ROW_BYTES
+    got = (dim.limit(max_rows + 1)
+           .agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(dim)).alias("bytes"))
+           .first())
+    return got["rows"] <= max_rows and (got["bytes"] or 0) <= limit_bytes
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str,

@@ -133,3 +133,17 @@ def test_lazy_join_drops_orphans_and_repeats_duplicate_keys(spark):
     part = _table(spark, "part", [{"p_partkey": 100}])
     keys = sorted(r.lo_orderkey for r in flatten(lineorder, cust, supp, part).collect())
     assert keys == [1, 4, 4]
+
+
+def test_broadcast_check_measures_text(spark):
+    from flatstar.operators.flatten import dimension_fits_broadcast
+    # Made-up dimension rows: the same three keys with short or long addresses.
+    short = spark.createDataFrame([(i, "addr") for i in range(3)], "c_custkey bigint, c_address string")
+    long = spark.createDataFrame([(i, "x" * 5000 if i == 1 else "addr") for i in range(3)],
+                                 "c_custkey bigint, c_address string")
+    assert dimension_fits_broadcast(short, "c_custkey", 1024)
+    assert not dimension_fits_broadcast(long, "c_custkey", 1024)
+    assert dimension_fits_broadcast(long, "c_custkey", 64 * 1024)
+    assert not dimension_fits_broadcast(short, "c_custkey", 0)
+    many = spark.range(100).withColumnRenamed("id", "c_custkey")
+    assert not dimension_fits_broadcast(many, "c_custkey", 1024)
