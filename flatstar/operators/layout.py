@@ -146,17 +146,38 @@ def scan_flat(spark: SparkSession, path: str, start: str | _dt.date | None = Non
     return df.select(*FLAT_COLUMNS)
 
 
+# Bytes each task should write when a bucketed table is stored.
+BUCKET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def files_per_bucket(df: DataFrame, buckets: int,
+                     file_bytes: int = BUCKET_FILE_BYTES) -> int:
+    """How many files each bucket should be written as, so that each writing
+    task handles about ``file_bytes`` of input (1 for small inputs or inputs
+    not read from files)."""
+    files = df.inputFiles()
+    if not files:
+        return 1
+    total = fs.total_bytes(df.sparkSession, files)
+    return max(1, -(-total // (buckets * file_bytes)))
+
+
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
-                   sort: bool = True, codec: str = "zstd") -> str:
+                   sort: bool = True, codec: str = "zstd",
+                   files_each: int | None = None) -> str:
     """Store ``df`` as catalog table ``table`` at ``path`` in ``buckets``
     hash buckets on ``key``.
 
-    Rows are first shuffled by the same hash the bucketing uses, so every
-    task writes exactly one bucket file instead of up to ``buckets`` small
-    ones. The bucket spec is recorded in the catalog, which lets later joins
-    and aggregations on ``key`` skip their shuffle.
+    Rows are first shuffled by the bucket hash into ``buckets * files_each``
+    partitions. The hash modulo a multiple of the bucket count keeps its
+    residue, so every partition holds rows of exactly one bucket: each task
+    writes one file, and a large bucket is written by ``files_each`` tasks in
+    parallel instead of one (by default sized from the input's bytes). The
+    bucket spec is recorded in the catalog, which lets later joins and
+    aggregations on ``key`` skip their shuffle.
     """
-    writer = (df.repartition(buckets, key).write.mode("errorifexists")
+    k = files_each or files_per_bucket(df, buckets)
+    writer = (df.repartition(buckets * k, key).write.mode("errorifexists")
               .option("compression", codec).option("path", path)
               .bucketBy(buckets, key))
     if sort:

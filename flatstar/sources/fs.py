@@ -55,3 +55,20 @@ def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list
         if name.endswith(suffix):
             out.append(name)
     return sorted(out)
+
+
+def total_bytes(spark: SparkSession, paths: list[str], per_file_limit: int = 1000) -> int:
+    """Bytes of the files ``paths``: each file's length for up to
+    ``per_file_limit`` files, else one listing per folder holding them."""
+    if len(paths) <= per_file_limit:
+        total = 0
+        for path in paths:
+            fs, p = _fs(spark, path)
+            total += int(fs.getFileStatus(p).getLen())
+        return total
+    folders = sorted({p.rstrip("/").rpartition("/")[0] or p for p in paths})
+    total = 0
+    for folder in folders:
+        fs, p = _fs(spark, folder)
+        total += int(fs.getContentSummary(p).getLength())
+    return total

@@ -148,3 +148,16 @@ def test_bucketed_write_records_spec(spark, sf001):
                    "p_partkey", 4)
     described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert described.get("Num Buckets") == "4"
+
+
+def test_bucketing_with_several_files_per_bucket(spark, sf001):
+    from flatstar.operators.layout import bucket_of_file
+    from flatstar.sources import fs
+    lines = read_table(spark, sf001, "lineorder")
+    table = f"bucketed_{fresh_path(spark, 'x').rsplit('-', 1)[1]}"
+    path = fresh_path(spark, "bucketed")
+    write_bucketed(lines, table, path, "lo_orderkey", 4, files_each=3)
+    rows = spark.table(table).select("lo_orderkey", bucket_of_file().alias("bucket"))
+    assert rows.count() == lines.count()
+    assert rows.where(F.col("bucket") != F.pmod(F.hash("lo_orderkey"), F.lit(4))).count() == 0
+    assert len(fs.list_files(spark, path)) <= 12
