@@ -379,7 +379,10 @@ def import_star(spark: SparkSession, sources: dict[str, str], namespace: str,
     spark.sql(f"CREATE DATABASE {namespace} LOCATION '{location}'")
     stored = []
     for table, path in sources.items():
-        df = load_table(spark, path, table, f"{location}/{table}")
+        # Fact rows are single lines, so their files are read line by line
+        # and split across tasks; dimension text may hold quoted line breaks,
+        # so those files are read whole.
+        load_table(spark, path, table, f"{location}/{table}", multi_line=table != "lineorder")
         name = f"{namespace}.{table}"
         spark.catalog.createTable(name, path=f"{location}/{table}", source="parquet",
                                   schema=table_schema(table))
