@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatstar.functions import during
 from flatstar.operators.flatten import checked_flat
 from flatstar.schemas import (CLUSTER_KEYS, FLAT_COLUMNS, FLAT_END_DAY, FLAT_FIRST_DAY,
                               FLAT_SCHEMA, PERIOD_COLUMN)
