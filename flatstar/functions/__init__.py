@@ -26,9 +26,14 @@ def sql_name(col: str) -> str:
 
 
 def sql_literal(value) -> str:
-    """A Python value as a SQL literal of the same type: text quoted with
-    its backslashes and quotes escaped, dates as DATE literals, integers in
-    base 10 (an integer beyond 32 bits becomes a BIGINT literal)."""
+    """A Python value as a SQL literal of the same type: text quoted, dates
+    as DATE literals, integers in base 10 (an integer beyond 32 bits becomes
+    a BIGINT literal).
+
+    Text holding a backslash or a single quote is written as its UTF-8 bytes
+    in a hex literal cast to text, which reads the same whatever the parser's
+    escape settings; constant folding turns it back into a plain text literal
+    before filters are pushed to the scan."""
     if value is None:
         return "NULL"
     if isinstance(value, bool):
@@ -40,7 +45,9 @@ def sql_literal(value) -> str:
     if isinstance(value, _dt.date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if "\\" in value or "'" in value:
+            return f"CAST(X'{value.encode('utf-8').hex().upper()}' AS STRING)"
+        return "'" + value + "'"
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 

@@ -33,3 +33,27 @@ def test_count_where_counts_rows_passing_all(spark):
     assert count_where(df, eq("t", "A"), eq("k", 1)).first().rows == 2
     assert count_where(df, eq("t", "zzz")).first().rows == 0
     assert count_where(df).first().rows == 4
+
+
+def test_text_literals_under_either_escape_setting(spark):
+    values = ["it's", "back\\slash", "\\'", "plain"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    key = "spark.sql.parser.escapedStringLiterals"
+    before = spark.conf.get(key)
+    try:
+        for setting in ("true", "false"):
+            spark.conf.set(key, setting)
+            for i, v in enumerate(values):
+                assert [r.i for r in where(df, eq("t", v)).collect()] == [i], (setting, v)
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_quoted_text_filter_reaches_parquet(spark, capsys):
+    from flatstar.session import fresh_path
+    path = fresh_path(spark, "lit")
+    spark.createDataFrame([("it's",), ("x",)], "t string").write.parquet(path)
+    df = where(spark.read.parquet(path), eq("t", "it's"))
+    df.explain()
+    assert "PushedFilters: [IsNotNull(t), EqualTo(t,it's)]" in capsys.readouterr().out
+    assert [r.t for r in df.collect()] == ["it's"]
