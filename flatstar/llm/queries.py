@@ -38,7 +38,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of secrets in every document, counted and listed."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+    found = secret_scan.find_secrets(spark, docs, secret_scan.train(secret_scan.labelled_samples(docs)))
     base = secret_scan.KINDS[:3]
     return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in base),
                         F.sha2(secret_scan.span_list(base).cast("binary"), 256).alias("base_sha256"),

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatstar.llm.storage import store
+
 # Kinds of spans in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -30,31 +32,21 @@ TRAINING_DOCUMENTS = 20_000
 
 def _found(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of a pattern with one group, as structs
-    of start, end and the group's length. The text before each match is matched
-    along with it, so lengths add up to positions."""
-    whole = rf"(?s)(.*?)({pattern})"
-    upto = F.regexp_extract_all(text, F.lit(whole), F.lit(0))
-    match = F.regexp_extract_all(text, F.lit(whole), F.lit(2))
-    group = F.regexp_extract_all(text, F.lit(whole), F.lit(3))
-    sizes = F.zip_with(F.arrays_zip(upto.alias("upto"), match.alias("match")), group,
-                       lambda m, g: F.struct(F.length(m["upto"]).alias("upto"), F.length(m["match"]).alias("match"),
-                                             F.length(g).alias("group")))
-    none = F.array().cast("array<struct<start: int, end: int, group: int>>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
-    def add(done: Column, size: Column) -> Column:
-        end = done["at"] + size["upto"]
-        span = F.struct((end - size["match"]).alias("start"), end.alias("end"), size["group"].alias("group"))
+    of start, end, size (characters in the group) and word (the match). The text
+    before each match is matched along with it, so lengths add up to positions."""
+    # Anchored at the last match, or the rest of a text is tried from every character.
+    whole = rf"\G(?s)(.*?)({pattern})"
+    upto, match, group = (F.regexp_extract_all(text, F.lit(whole), F.lit(i)) for i in (0, 2, 3))
+    parts = F.arrays_zip(F.transform(upto, F.length).alias("upto"), match.alias("word"), F.transform(group, F.length).alias("size"))
+    none = F.array().cast("array<struct<start: int, end: int, size: int, word: string>>")
+
+    def add(done: Column, part: Column) -> Column:
+        end = done["at"] + part["upto"]
+        span = F.struct((end - F.length(part["word"])).alias("start"), end.alias("end"), part["size"].alias("size"), part["word"].alias("word"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(sizes, begin, add, lambda done: done["spans"])).otherwise(none)
-
-
-def base_spans(docs: DataFrame) -> DataFrame:
-    """Add array columns assign, access and hex with the spans of the fixed patterns."""
-    text = F.coalesce("text", F.lit(""))
-    return (docs.withColumn("assign", F.filter(_found(text, _ASSIGN), lambda s: s["group"] >= ASSIGNED_CHARACTERS))
-            .withColumn("access", _found(text, _ACCESS)).withColumn("hex", _found(text, _HEX)))
+    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
 def labelled_samples(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -104,28 +96,35 @@ def _ratio(word: Column, model: list[float]) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)
 
 
-def find_secrets(docs: DataFrame, model: list[float], threshold: float = THRESHOLD) -> DataFrame:
+def find_secrets(spark: SparkSession, docs: DataFrame, model: list[float], threshold: float = THRESHOLD) -> DataFrame:
     """Find secrets in whole texts.
 
-    ``docs`` needs text; its other columns stay, but for columns named as the
-    KINDS, which are replaced. Adds one array column per kind, of structs with
-    start and end in characters, end exclusive. Random strings that overlap a
-    span of a fixed pattern are not reported again. A null text counts as empty.
+    ``docs`` needs text, which is dropped; its other columns stay, but for
+    columns named as the KINDS, which are replaced. Adds one array column per
+    kind, of structs with start and end in characters, end exclusive. Random
+    strings that overlap a span of a fixed pattern are not reported again. A null
+    text counts as empty. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    base = base_spans(docs.drop("random")).withColumn("random", _found(text, _CANDIDATE))
+    others = [c for c in docs.columns if c != "text" and c not in KINDS]
+    patterns = {"assign": _ASSIGN, "access": _ACCESS, "hex": _HEX, "random": _CANDIDATE}
+    # Matches are stored, since the steps below use them several times.
+    found = store(spark, docs.select(*others, *(_found(text, patterns[kind]).alias(kind) for kind in KINDS)), "matches")
+    found = found.withColumn("assign", F.filter("assign", lambda s: s["size"] >= ASSIGNED_CHARACTERS))
     fixed = F.concat("assign", "access", "hex")
     new = F.filter("random", lambda s: ~F.exists(fixed, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-                   & (_ratio(F.substring(text, s["start"] + 1, s["end"] - s["start"]), model) > threshold))
-    kept = base.withColumn("random", F.when(F.size("random") > 0, new).otherwise(F.col("random")))
-    return kept.withColumns({kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-                             for kind in KINDS})
+                   & (_ratio(s["word"], model) > threshold))
+    found = found.withColumn("random", F.when(F.size("random") > 0, new).otherwise(F.col("random")))
+    return found.withColumns({kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+                              for kind in KINDS})
 
 
 def span_list(kinds: tuple[str, ...]) -> Column:
     """The spans of these kinds as kind:start:end, by start and then kind, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
-    numbered = [F.transform(kind, lambda s, k=KINDS.index(kind): F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end")))
-                for kind in kinds]
-    return F.concat_ws(",", F.transform(F.array_sort(F.concat(*numbered)), lambda s: F.concat_ws(
+
+    def numbered(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
+
+    return F.concat_ws(",", F.transform(F.array_sort(F.concat(*map(numbered, kinds))), lambda s: F.concat_ws(
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))))
