@@ -83,8 +83,10 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     ``"overwrite"`` (replace all of its content). Rows are first written to a
     staging folder beside the target with their labels and dates checked, so
     a failing check leaves nothing at a new target and an existing target
-    unchanged. A new target is then the staging folder moved into place; an
-    existing one is rewritten from the validated staging copy.
+    unchanged. The staging folder is then moved into place. An existing target
+    is first moved aside, to a hidden folder beside it that starts with
+    ``.<name>.previous-``, and moved back if the new one can't take its place.
+    It stays there for readers that still use it; the caller removes it.
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
@@ -98,12 +100,15 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     try:
         _write_partitioned(cluster(with_period(rows, every=every), keys, partitions),
                            staged, "errorifexists", codec)
-        if not target_exists:
+        previous = fs.sibling(target, "previous") if target_exists else None
+        if previous:
+            fs.rename(spark, target, previous)
+        try:
             fs.rename(spark, staged, target)
-            return target
-        copy = read_stored(spark, staged)
-        _write_partitioned(copy.sortWithinPartitions(*cluster_order(keys)), target,
-                           "overwrite", codec)
+        except Exception:
+            if previous:
+                fs.rename(spark, previous, target)
+            raise
     finally:
         fs.delete_own(spark, staged)
     return target

@@ -43,7 +43,8 @@ def _sketch_key(col: str, dtype: T.DataType) -> Column:
     distinct when their bytes differ), dates as day numbers, small integers
     widened; the sketch accepts integers, longs and bytes."""
     if isinstance(dtype, T.StringType):
-        return F.col(col).cast("binary")
+        # The sketch skips empty values, so each text gets a leading character.
+        return F.concat(F.lit("="), F.col(col)).cast("binary")
     if isinstance(dtype, T.DateType):
         return F.unix_date(F.col(col))
     if isinstance(dtype, (T.ByteType, T.ShortType)):
@@ -85,5 +86,7 @@ def register_and_analyze(spark: SparkSession, table: str, path: str,
     """Register Parquet data at ``path`` as catalog table ``table`` and
     gather its statistics, so later joins are planned from real sizes."""
     spark.catalog.createTable(table, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
     analyze(spark, table, columns)
     return table

@@ -34,6 +34,9 @@ from flatstar.schemas import FLAT_COLUMNS, PERIOD_COLUMN, table_columns, table_s
 from flatstar.sources.csv_text import parse_lines
 
 BATCH_COLUMN = "batch_id"
+# Copies and moves keep a file's modification time, so a file that lands today
+# may look years old; it is loaded all the same.
+MAX_FILE_AGE = "36500d"
 
 
 def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -42,6 +45,7 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int =
     return (spark.readStream.format("text")
             .option("lineSep", "\n")
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", MAX_FILE_AGE)
             .load(landing)
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("_metadata.file_block_start").alias("_split"),

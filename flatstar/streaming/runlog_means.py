@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flatstar.operators.runlog import SAVE_KEYS, TEST_KEYS
 from flatstar.schemas import RUN_LOG_SCHEMA
+from flatstar.streaming.ingest import MAX_FILE_AGE
 
 
 def save_query_state(log: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def stream_means(spark: SparkSession, source: str, result: str, checkpoint: str,
     log while Parquet log files land at ``source`` (a folder or file
     pattern). Returns the running query."""
     log = (spark.readStream.schema(RUN_LOG_SCHEMA)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+           .option("maxFilesPerTrigger", max_files_per_trigger)
+           .option("maxFileAge", MAX_FILE_AGE).parquet(source))
 
     def publish(state: DataFrame, batch_id: int) -> None:
         means_from_state(state).write.mode("overwrite").parquet(result)
