@@ -7,8 +7,10 @@ documents are indexed by combinations. A frequent n-gram, such as one of a
 passage in many documents, thus counts only together with its neighbours; a
 combination of one n-gram, as short documents have, is a key by itself.
 
-Documents that share a key form families. Within a family, sets are compared
-exactly, block against block, and only links that join components leave a task.
+The number of combinations depends on the sets' sizes, so documents are indexed
+by bands of similar size. Documents that share keys in a band form a family.
+Within a family, sets are compared exactly, block against block, and only links
+that join components leave a task.
 """
 
 from __future__ import annotations
@@ -54,29 +56,37 @@ class SizeBands:
         return (100 - self.percent) * (top + top * 100 // self.percent) // (100 + self.percent) + 1
 
 
-def combination_keys(tokens: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """The index keys of a set: its combinations in its own band, where it may
-    be the smaller of two, and in the band below."""
+    def of(self, size: int) -> list[int]:
+        """Bands that a set of this size is indexed in: its own, where it may be
+        the smaller of two, and the one below."""
+        own = self.band(size)
+        return [band for band in (own, own - 1) if band >= 1]
+
+
+def combination_keys(tokens: np.ndarray, band: int, bands: SizeBands) -> np.ndarray:
+    """The index keys of a set in a band: one per combination."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)))
-    own = bands.band(len(tokens))
-    keys = []
-    for band in (own, own - 1):
-        if band < 1:
-            continue
-        n = bands.combinations(band)
-        cuts = np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n)
-        ends = np.concatenate(([0], np.searchsorted(tokens, cuts), [len(tokens)]))
-        places = (np.arange(n, dtype=np.uint64) + np.uint64(band << 40)) * _PLACE
-        keys.append(mix(sums[ends[1:]] - sums[ends[:-1]] + places))
-    return np.concatenate(keys).view(np.int64)
+    n = bands.combinations(band)
+    cuts = np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n)
+    ends = np.concatenate(([0], np.searchsorted(tokens, cuts), [len(tokens)]))
+    places = (np.arange(n, dtype=np.uint64) + np.uint64(band << 40)) * _PLACE
+    return mix(sums[ends[1:]] - sums[ends[:-1]] + places).view(np.int64)
+
+
+def member_id(own: int, band: int) -> int:
+    """The number that stands for a set in the families of a band."""
+    return int(mix(np.array([own]).view(np.uint64) + np.uint64(band) * _PLACE).view(np.int64)[0])
 
 
-def _sets(size: int):
+def _sets(size: int, percent: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = SizeBands(percent)
         for batch in batches:
             found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), size)]
+            members = [[member_id(own, band) for band in bands.of(n)] if n else [] for n, own in found]
             yield pa.record_batch([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
-                                   pa.array([i for _, i in found], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                                   pa.array([own for _, own in found], pa.int64()), pa.array(members, pa.list_(pa.int64()))],
+                                  ["doc_id", "n_shingles", "set_id", "members"])
     return sets
 
 
@@ -91,14 +101,15 @@ def _index(size: int, percent: int, seen_limit: int = 1_000_000):
                 if len(seen) >= seen_limit:
                     seen.clear()
                 seen.add(own)
-                keys.append(combination_keys(tokens, bands))
-                ids.append(np.full(len(keys[-1]), own))
-                held += len(keys[-1])
+                for band in bands.of(len(tokens)):
+                    keys.append(combination_keys(tokens, band, bands))
+                    ids.append(np.full(len(keys[-1]), member_id(own, band)))
+                    held += len(keys[-1])
                 if held >= 1 << 18:
-                    yield pa.record_batch([np.concatenate(keys), np.concatenate(ids)], ["key", "set_id"])
+                    yield pa.record_batch([np.concatenate(keys), np.concatenate(ids)], ["key", "member"])
                     keys, ids, held = [], [], 0
             if keys:
-                yield pa.record_batch([np.concatenate(keys), np.concatenate(ids)], ["key", "set_id"])
+                yield pa.record_batch([np.concatenate(keys), np.concatenate(ids)], ["key", "member"])
     return index
 
 
@@ -180,15 +191,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    sets = store(spark, texts.mapInArrow(_sets(words), "doc_id long, n_shingles long, set_id long"), "sets")
-    index = texts.select("text").mapInArrow(_index(words, percent), "key long, set_id long")
-    stars = (index.repartition("key").sortWithinPartitions("key", "set_id")
+    sets = store(spark, texts.mapInArrow(_sets(words, percent), "doc_id long, n_shingles long, set_id long, members array<long>"), "sets")
+    index = texts.select("text").mapInArrow(_index(words, percent), "key long, member long")
+    stars = (index.repartition("key").sortWithinPartitions("key", "member")
              .mapInArrow(_stars, "a long, b long").distinct())
     families = store(spark, connected_components(spark, stars), "families")
 
     # One document of each set stands for its copies; large families are cut into blocks.
-    members = (sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-               .join(families.withColumnRenamed("node", "set_id"), "set_id"))
+    members = (sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("members").alias("members"))
+               .select("set_id", "doc_id", F.explode("members").alias("node")).join(families, "node"))
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int").alias("n"))
     block = F.pmod(F.xxhash64("set_id"), F.col("n")).cast("int")
     dealt = (members.join(blocks, "component").withColumn("block", block)
@@ -198,7 +209,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
              .applyInArrow(_verify(words, percent), "a long, b long"))
     joined = connected_components(spark, links)
 
-    groups = sets.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
+    groups = sets.drop("members").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
     group = F.coalesce("component", "set_id")
     smallest = (groups.filter("set_id is not null").groupBy(group.alias("group"))
                 .agg(F.min("doc_id").alias("component_id")))
