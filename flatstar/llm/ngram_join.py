@@ -1,7 +1,7 @@
 """Exact self-join of documents on the Jaccard similarity of their word n-grams.
 
 Two sets of at least t similarity differ in a bounded number of n-grams, d. A
-document's n-grams, in the order of their hashes, are cut into d + 1
+document's n-grams, in the order of their hashes, are cut into more than d
 combinations; two such sets then agree on at least one whole combination, so
 documents are indexed by combinations. A frequent n-gram, such as one of a
 passage in many documents, thus counts only together with its neighbours; a
@@ -50,10 +50,16 @@ class SizeBands:
             self.tops.append((self.tops[-1] + 1) * 100 // self.percent)
         return int(np.searchsorted(self.tops, size))
 
-    def combinations(self, band: int) -> int:
-        """One more than two linked sets can differ by when the smaller is in this band."""
+    def combinations(self, band: int) -> tuple[int, int]:
+        """How many combinations a band's sets are cut into, and how many of them
+        may be empty. Linked sets agree on more combinations than may be empty,
+        so they share one that isn't."""
         top = self.tops[band]
-        return (100 - self.percent) * (top + top * 100 // self.percent) // (100 + self.percent) + 1
+        differ = (100 - self.percent) * (top + top * 100 // self.percent) // (100 + self.percent)
+        if not differ:
+            return 1, 0
+        empty = 2 + int(3 * differ * np.exp(-(self.tops[band - 1] + 1) / differ))
+        return differ + 1 + empty, empty
 
 
     def of(self, size: int) -> list[int]:
@@ -64,18 +70,21 @@ class SizeBands:
 
 
 def combination_keys(tokens: np.ndarray, band: int, bands: SizeBands) -> np.ndarray:
-    """The index keys of a set in a band: one per combination."""
+    """The index keys of a set in a band: one per combination. Empty ones, which
+    unrelated sets share, are left out unless the set has more than may be empty."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)))
-    n = bands.combinations(band)
+    n, may_be_empty = bands.combinations(band)
     cuts = np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n)
     ends = np.concatenate(([0], np.searchsorted(tokens, cuts), [len(tokens)]))
     places = (np.arange(n, dtype=np.uint64) + np.uint64(band << 40)) * _PLACE
-    return mix(sums[ends[1:]] - sums[ends[:-1]] + places).view(np.int64)
+    keys = mix(sums[ends[1:]] - sums[ends[:-1]] + places).view(np.int64)
+    filled = ends[1:] > ends[:-1]
+    return keys[filled] if n - filled.sum() <= may_be_empty else keys
 
 
 def member_id(own: int, band: int) -> int:
     """The number that stands for a set in the families of a band."""
-    return int(mix(np.array([own]).view(np.uint64) + np.uint64(band) * _PLACE).view(np.int64)[0])
+    return int(mix(np.array([own]).view(np.uint64) + np.array([band], np.uint64) * _PLACE).view(np.int64)[0])
 
 
 def _sets(size: int, percent: int):
