@@ -24,10 +24,6 @@ from flatstar.schemas import (CUSTOMER_COLUMNS, FLAT_COLUMNS, FLAT_END_DAY,
 # Default largest dimension, in estimated bytes, that may be broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Smallest in-memory size of a dimension row: a null bitmap word plus one
-# 8-byte slot per column (a key and at least one more column).
-_MIN_ROW_BYTES = 24
-
 
 def _row_bytes(dim: DataFrame) -> Column:
     """In-memory size of a row as Spark holds it in a broadcast table: a null
@@ -44,19 +40,14 @@ def dimension_fits_broadcast(dim: DataFrame, key: str,
                              limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Check a dimension's size before broadcasting it.
 
-    Reads at most as many rows as could fit under ``limit_bytes`` (plus one)
-    and sums their in-memory size, text values included, so a dimension with
-    long or dirty text is measured, not guessed. The scan stops early for a
-    dimension too large to broadcast. ``key`` names the join key, which must
-    be one of the dimension's columns.
+    Sums the in-memory size of all rows, text values included, so a dimension
+    with long or dirty text is measured, not guessed. Every task sums its own
+    part of the table. ``key`` names the join key, which must be one of the
+    dimension's columns.
     """
     if limit_bytes <= 0 or key not in dim.columns:
         return False
-    max_rows = limit_bytes // _MIN_ROW_BYTES
-    got = (dim.limit(max_rows + 1)
-           .agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(dim)).alias("bytes"))
-           .first())
-    return got["rows"] <= max_rows and (got["bytes"] or 0) <= limit_bytes
+    return (dim.agg(F.sum(_row_bytes(dim))).first()[0] or 0) <= limit_bytes
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str,

@@ -311,7 +311,7 @@ def export_lineorder_csv(spark: SparkSession, folder: str, compression: str = "n
     """Write the fact table as headerless CSV text and read the lines back."""
     path = export_table(read_table(spark, folder, "lineorder"), "lineorder",
                         fresh_path(spark, "lineorder-csv"), compression)
-    return read_lines(spark, path)
+    return read_lines(spark, path, "lineorder")
 
 
 def export_customers_csv(spark: SparkSession, folder: str, compression: str = "none") -> DataFrame:
@@ -319,7 +319,7 @@ def export_customers_csv(spark: SparkSession, folder: str, compression: str = "n
     quoted as needed, and read the lines back."""
     path = export_table(read_table(spark, folder, "customer"), "customer",
                         fresh_path(spark, "customers-csv"), compression)
-    return read_lines(spark, path)
+    return read_lines(spark, path, "customer")
 
 
 # -------------------------------------------------------------- streaming

@@ -87,9 +87,10 @@ def export_table(df: DataFrame, table: str, path: str, compression: str = "none"
     return write_lines(table_lines(df, table), path, compression)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text lines of written files (for lines without embedded newlines)."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The lines of an exported star table, one per row of the table: a quoted
+    line break stays inside its line."""
+    return table_lines(read_csv(spark, path, table), table)
 
 
 def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True,
@@ -103,10 +104,12 @@ def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True
     """
     columns, _, filler = STAR_TABLES[table]
     options = dict(READ_OPTIONS, dateFormat=date_format, multiLine=str(multi_line).lower())
-    raw = spark.read.schema(table_schema(table, with_filler=True)).options(**options).csv(path)
-    check = F.when(F.col(filler).isNotNull(), F.raise_error(
+    # As text, the filler also takes the carriage return of a CRLF line end.
+    schema = T.StructType(table_schema(table).fields + [T.StructField(filler, T.StringType(), True)])
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    check = F.when(F.col(filler) != "\r", F.raise_error(
         F.concat(F.lit(f"{table}: the field after the last column must be empty, found "),
-                 F.col(filler).cast("string"))))
+                 F.col(filler))))
     out = [F.col(name) for name, _ in columns]
     # The filler check rides along in the first column, so any full read
     # evaluates it.

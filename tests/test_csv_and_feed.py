@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatstar.operators import feed
 from flatstar.schemas import table_columns, table_schema
 from flatstar.session import fresh_path
-from flatstar.sources.csv_text import export_table, load_table, parse_lines, read_csv, table_lines
+from flatstar.sources.csv_text import export_table, load_table, parse_lines, read_csv, read_lines, table_lines
 from flatstar.sources.tables import read_table
 from tests.conftest import as_multiset
 
@@ -41,6 +41,25 @@ def test_export_quotes_only_when_needed(spark):
     assert any(',"",' in line for line in lines)
 
 
+def test_exported_rows_are_one_line_each(spark):
+    df = _customers(spark)
+    lines = read_lines(spark, export_table(df, "customer", fresh_path(spark, "cust-lines")), "customer")
+    assert as_multiset(lines.collect()) == as_multiset(table_lines(df, "customer").collect())
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_with_carriage_returns_load(spark, tmp_path, multi_line):
+    # Made-up customers in a file with CRLF line ends.
+    path = tmp_path / "crlf.csv"
+    path.write_bytes(b'1,a,"x, y",c,PERU,AMERICA,,BUILDING,\r\n2,"",z,c,PERU,AMERICA,7,"q\r",\r\n')
+    got = {r.c_custkey: r for r in read_csv(spark, str(path), "customer", multi_line).collect()}
+    assert (got[1].c_address, got[1].c_phone, got[1].c_mktsegment) == ("x, y", None, "BUILDING")
+    assert (got[2].c_name, got[2].c_mktsegment) == ("", "q\r")
+    path.write_bytes(b"1,a,b,c,PERU,AMERICA,,BUILDING,x\r\n")
+    with pytest.raises(Exception, match="must be empty"):
+        read_csv(spark, str(path), "customer", multi_line).collect()
+
+
 def test_lineorder_round_trip(spark, sf001):
     df = read_table(spark, sf001, "lineorder")
     path = export_table(df, "lineorder", fresh_path(spark, "lo-csv"), "gzip")

@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from flatstar.operators.flatten import flatten
 from flatstar.plans import flights, jobs
 from flatstar.plans.reference_sql import reference_sql
 from flatstar.schemas import FLAT_SCHEMA, table_schema
+from flatstar.sources.tables import read_table
 from tests.conftest import as_multiset, duck
 
 FLIGHT_KEYS = ["q1_1", "q1_2", "q1_3", "q2_1", "q2_2", "q2_3", "q3_1", "q3_2", "q3_3", "q3_4",
@@ -147,3 +149,19 @@ def test_broadcast_check_measures_text(spark):
     assert not dimension_fits_broadcast(short, "c_custkey", 0)
     many = spark.range(100).withColumnRenamed("id", "c_custkey")
     assert not dimension_fits_broadcast(many, "c_custkey", 1024)
+
+
+def test_hot_customer_joins_without_broadcast(spark, sf0001):
+    t = {name: read_table(spark, sf0001, name) for name in ("lineorder", "customer", "supplier", "part")}
+    # Half of all lines belong to one customer.
+    lines = t["lineorder"].withColumn("lo_custkey", F.when(F.col("lo_orderkey") % 2 == 0, 1).otherwise(F.col("lo_custkey")).cast("long"))
+    dimensions = [t[name] for name in ("customer", "supplier", "part")]
+    expected = as_multiset(flatten(lines, *dimensions).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = flatten(lines, *dimensions, broadcast_limit_bytes=0)
+        assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert as_multiset(shuffled.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

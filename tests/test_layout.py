@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,7 +56,7 @@ def test_yearly_partitions_and_sorted_files(spark, stored):
 def test_range_scan_prunes_partitions_and_keeps_exact_filter(spark, sf001, stored):
     df = scan_flat(spark, stored, "1993-07-15", "1994-02-14")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "period_start" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*period_start#\d+ >= 1993-01-01", plan)
     expected = duck(sf001).execute(reference_sql()["scan_flat_range"]).fetchall()
     assert as_multiset(df.collect()) == as_multiset(expected)
     unpruned = read_stored(spark, stored).where(

@@ -58,6 +58,9 @@ def test_numeric_looking_test_name_stays_text(spark):
     path = fresh_path(spark, "log")
     runlog.save_run(spark, _log(spark, [(1, "flat", "007", "Query 1.1", 1.0, 0)]), path)
     assert runlog.read_log(spark, path).first().test_name == "007"
+    runlog.save_run(spark, _log(spark, [(2, "flat", "", "Query 1.1", 1.0, 0)]), path)
+    runlog.save_run(spark, _log(spark, [(3, "flat", "", "Query 1.1", 1.0, 0)]), path)
+    assert sorted((r.run_id, r.test_name) for r in runlog.read_log(spark, path).collect()) == [(1, "007"), (3, "")]
 
 
 def test_empty_save_is_rejected(spark):
