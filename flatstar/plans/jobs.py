@@ -457,22 +457,38 @@ def generate_star_data(spark: SparkSession, folder: str, seed: int = 42) -> Data
 
 # ---------------------------------------------------------- benchmarking
 
+def benchmark_flat(spark: SparkSession, flat: str, out: str, table_name: str, test_name: str,
+                   log_path: str, iterations: int = 3, scale: int = 1,
+                   settings: dict[str, str] | None = None) -> DataFrame:
+    """Run the thirteen queries on the stored flat table at ``flat`` under these
+    engine settings. Results go below ``out``; the timings replace those of the
+    same table and test in the log at ``log_path``."""
+    return suite.run_suite(spark, lambda: read_stored(spark, flat), out, table_name, test_name, iterations,
+                           scale=scale, settings=settings, log_path=log_path)
+
+
 def run_benchmark_suite(spark: SparkSession, folder: str, iterations: int = 3,
                         test_name: str = "baseline") -> DataFrame:
     """Store the folder's flat table, then run the thirteen queries on it:
     one warm-up and ``iterations`` timed runs each, results and log saved."""
     root = fresh_path(spark, "suite")
     target = build_flat(spark, folder, f"{root}/flat")
-    return suite.run_suite(spark, lambda: read_stored(spark, target), root, "flat", test_name,
-                           iterations)
+    return benchmark_flat(spark, target, root, "flat", test_name, f"{root}/log", iterations,
+                          scale=max(1, round(scale_of(spark, folder))))
 
 
-def settings_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the suite on the folder's stored flat table under each settings
-    variant and compare every query's mean time with the default's."""
+def settings_sweep(spark: SparkSession, folder: str, scales: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Run the suite under each settings variant on the folder's stored flat
+    table and on larger ones, which hold every row as often as the scale says,
+    and compare every query's mean time with the default's."""
     root = fresh_path(spark, "settings-sweep")
-    target = build_flat(spark, folder, f"{root}/flat", analyze=False)
-    return suite.settings_sweep(spark, lambda: read_stored(spark, target), root, "flat")
+    rows = flat_rows(spark, folder)
+    tables = {}
+    for scale in scales:
+        repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(scale)))).drop("_copy")
+        tables[scale] = write_flat(repeated, f"{root}/flat-{scale}")
+    return suite.settings_sweep(spark, {scale: lambda path=path: read_stored(spark, path)
+                                        for scale, path in tables.items()}, root, "flat")
 
 
 def scale_sweep(spark: SparkSession, folder: str, fractions=(0.25, 0.5, 1.0),

@@ -113,3 +113,16 @@ def test_orphan_audit_counts(spark):
     dim = spark.createDataFrame([(1,), (1,), (1,), (2,)], "c_custkey long")
     row = orphan_audit(lines, dim, "customer").first()
     assert (row.null_key_lines, row.orphan_lines, row.orphan_keys, row.extra_rows) == (1, 1, 1, 4)
+
+
+def test_benchmark_of_an_existing_table_replaces_its_earlier_run(spark, sf0001):
+    flat, log = jobs.build_flat(spark, sf0001, fresh_path(spark, "flat"), analyze=False), fresh_path(spark, "log")
+    setting = "spark.sql.parquet.filterPushdown"
+    before = spark.conf.get(setting)
+    for iterations in (2, 1):
+        runs = jobs.benchmark_flat(spark, flat, fresh_path(spark, "runs"), "sales", "plain", log, iterations,
+                                   scale=3, settings={setting: "false"})
+        assert runs.count() == 13 * iterations
+    rows = runlog.read_log(spark, log).collect()
+    assert len(rows) == 13 and spark.conf.get(setting) == before
+    assert {(r.table_name, r.scale, r.iterations, r.run_settings) for r in rows} == {("sales", 3, 1, f"{setting}=false")}
