@@ -2,7 +2,7 @@
 pruned range scans and compaction.
 
 The stored flat table is Parquet partitioned by ``period_start``, the first
-day of the year (or month) of ``lo_orderdate``. Inside each partition rows are
+day of the year (or of another period) of ``lo_orderdate``. Inside each partition rows are
 range-partitioned and sorted on the cluster keys, so each file holds one
 contiguous run of the sort order and Parquet min/max statistics let filters
 on region, nation, manufacturer and date skip row groups.
@@ -11,6 +11,7 @@ on region, nation, manufacturer and date skip row groups.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,29 +25,42 @@ from flatstar.sources import fs
 # Parquet codec of the flat table: cheap to decompress for scan-heavy queries.
 FLAT_CODEC = "lz4_raw"
 
-_UNITS = {"year": "year", "1 year": "year", "month": "month", "1 month": "month"}
+_WIDTH = re.compile(r"(?:([1-9][0-9]*) )?(day|month|year)s?")
+_FIRST = _dt.date.fromisoformat(FLAT_FIRST_DAY)
 
 
-def _unit(every: str) -> str:
-    try:
-        return _UNITS[every.strip().lower()]
-    except KeyError:
-        raise ValueError(f"partition width must be a year or a month, not {every!r}") from None
+def _width(every: str) -> tuple[int, int]:
+    """A width such as "year", "3 months" or "10 days" as (months, days); one is 0."""
+    found = _WIDTH.fullmatch(every.strip().lower())
+    if not found:
+        raise ValueError(f"partition width must be a number of days, months or years, not {every!r}")
+    n = int(found[1] or 1)
+    return {"day": (0, n), "month": (n, 0), "year": (12 * n, 0)}[found[2]]
 
 
 def period_start(col: str | Column, every: str = "year") -> Column:
-    """First day of the period holding the date."""
+    """First day of the period holding the date. Periods are counted from the
+    first day that the flat table accepts."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(c, _unit(every)).cast("date")
+    months, days = _width(every)
+    if days:
+        passed = F.datediff(c, F.lit(_FIRST))
+        return F.date_add(F.lit(_FIRST), passed - F.pmod(passed, F.lit(days)))
+    passed = F.year(c) * 12 + F.month(c) - (_FIRST.year * 12 + _FIRST.month)
+    return F.add_months(F.lit(_FIRST), passed - F.pmod(passed, F.lit(months)))
 
 
-def with_period(df: DataFrame, col: str = "lo_orderdate", every: str = "year",
-                first_day: str = FLAT_FIRST_DAY, end_day: str = FLAT_END_DAY) -> DataFrame:
-    """Add ``period_start`` for a write partitioned over ``[first_day, end_day)``.
+def period_end(start: str | Column, every: str = "year") -> Column:
+    """First day after a period; the last one ends with the table's dates."""
+    c = F.col(start) if isinstance(start, str) else start
+    months, days = _width(every)
+    following = F.date_add(c, days) if days else F.add_months(c, months)
+    return F.least(following, F.lit(_dt.date.fromisoformat(FLAT_END_DAY)))
 
-    There is no partition for other dates: a NULL or out-of-range date fails
-    the write (the check itself is part of :func:`checked_flat`).
-    """
+
+def with_period(df: DataFrame, col: str = "lo_orderdate", every: str = "year") -> DataFrame:
+    """Add ``period_start`` for a partitioned write. Dates that no partition
+    takes fail the write by the check in :func:`checked_flat`."""
     return df.withColumn(PERIOD_COLUMN, period_start(col, every))
 
 
@@ -114,6 +128,42 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     return target
 
 
+def replace_periods(flat: DataFrame, target: str, periods: list[_dt.date], every: str = "year",
+                    keys: list[str] = CLUSTER_KEYS, codec: str = FLAT_CODEC) -> str:
+    """Replace these periods of the stored flat table ``target`` by the rows of
+    ``flat``, which may have rows of these periods only; others stay as they are.
+
+    The new partitions are written to a staging folder first. Then each old one
+    is moved aside, to a hidden folder beside the table that starts with
+    ``.<name>.previous-``, and the new one takes its place. If a move fails, all
+    are moved back. The caller removes the folder of old partitions.
+    """
+    spark, target = flat.sparkSession, target.rstrip("/")
+    staged, previous = fs.sibling(target, "staging"), fs.sibling(target, "previous")
+    done: list[tuple[str, str]] = []
+
+    def move(source: str, to: str) -> None:
+        if fs.exists(spark, source):
+            fs.rename(spark, source, to)
+            done.append((source, to))
+
+    try:
+        _write_partitioned(cluster(with_period(flat, every=every), keys), staged, "errorifexists", codec)
+        fs.make_folder(spark, previous)
+        try:
+            for period in periods:
+                name = f"{PERIOD_COLUMN}={period}"
+                move(f"{target}/{name}", f"{previous}/{name}")
+                move(f"{staged}/{name}", f"{target}/{name}")
+        except Exception:
+            for source, to in reversed(done):
+                fs.rename(spark, to, source)
+            raise
+    finally:
+        fs.delete_own(spark, staged)
+    return target
+
+
 def stored_schema() -> T.StructType:
     return T.StructType(FLAT_SCHEMA.fields + [T.StructField(PERIOD_COLUMN, T.DateType(), True)])
 
@@ -128,7 +178,12 @@ def _as_date(value: str | _dt.date) -> _dt.date:
 
 
 def _floor(day: _dt.date, every: str) -> _dt.date:
-    return day.replace(month=1, day=1) if _unit(every) == "year" else day.replace(day=1)
+    months, days = _width(every)
+    if days:
+        return day - _dt.timedelta((day - _FIRST).days % days)
+    passed = day.year * 12 + day.month - (_FIRST.year * 12 + _FIRST.month)
+    first = day.year * 12 + day.month - 1 - passed % months
+    return _dt.date(first // 12, first % 12 + 1, 1)
 
 
 def scan_flat(spark: SparkSession, path: str, start: str | _dt.date | None = None,

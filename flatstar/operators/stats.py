@@ -6,6 +6,8 @@ aggregation on every task), then unpivoted to one row per column.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +83,20 @@ def analyze(spark: SparkSession, table: str, columns: bool = True) -> None:
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS{suffix}")
 
 
+def catalog_stats(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    """The statistics that the catalog keeps for ``columns`` of a table: rows,
+    NULLs, and the smallest and largest value where it has them (numbers and
+    dates, as text). Only the catalog is asked, no data is read."""
+    def described(column: str = "") -> dict[str, str]:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {column}").collect()
+        return {r[0]: None if r[1] == "NULL" else r[1] for r in rows}
+
+    row_count = int(re.search(r"(\d+) rows", described()["Statistics"])[1])
+    found = [(c, described(f"`{c}`")) for c in columns]
+    return spark.createDataFrame([(c, row_count, int(d["num_nulls"]), d["min"], d["max"]) for c, d in found],
+                                 "column_name string, row_count long, null_count long, min_value string, max_value string")
+
+
 def register_and_analyze(spark: SparkSession, table: str, path: str,
                          columns: bool = True) -> str:
     """Register Parquet data at ``path`` as catalog table ``table`` and

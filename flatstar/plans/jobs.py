@@ -24,7 +24,7 @@ from flatstar.operators.layout import (bucket_of_file, compact, read_stored, sca
 from flatstar.operators.stats import (analyze, column_stats, distinct_estimates,
                                       register_and_analyze, union_all)
 from flatstar.plans import flights, suite
-from flatstar.schemas import (FEED_SCHEMA, FLAT_COLUMNS, LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA,
+from flatstar.schemas import (DELIVERY_SCHEMA, FEED_SCHEMA, FLAT_COLUMNS, LINEORDER_COLUMNS, PERIOD_COLUMN, RUN_LOG_SCHEMA,
                               STAR_TABLES, table_columns, table_schema)
 from flatstar.session import fresh_path
 from flatstar.sources import fs
@@ -32,7 +32,7 @@ from flatstar.sources import generate
 from flatstar.sources.csv_text import export_table, load_table, read_csv, read_lines
 from flatstar.streaming import ingest, runlog_means
 from flatstar.sources.tables import (DEFAULT_STEMS, read_parquet_table, read_star, read_table,
-                                     row_count_table)
+                                     row_count_table, table_path, write_new)
 
 # Narrow widths of the flat table at very large scales: foreign keys and
 # money become 32-bit, the order key stays 64-bit.
@@ -169,9 +169,11 @@ def hash_distribute_lineorder(spark: SparkSession, folder: str, buckets: int = 6
 
 
 def schema_conform_narrow(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows cast to the narrow widths of very large flat tables;
-    any value that does not fit fails the job."""
-    return conform(read_table(spark, folder, "lineorder"), NARROW_LINEORDER)
+    """The flat rows' fact columns cast to the narrow widths of very large flat
+    tables. They are stored, so any value that does not fit fails the job,
+    whatever the caller reads."""
+    rows = flat_rows(spark, folder).select(*table_columns("lineorder"))
+    return write_new(conform(rows, NARROW_LINEORDER), fresh_path(spark, "lineorder-narrow"))
 
 
 def store_star(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
@@ -226,7 +228,10 @@ def validate_dimension_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs, minimum and maximum per column of the four star tables,
-    filler columns included."""
+    filler columns included. The tables are also registered in the catalog with
+    their statistics, for later planning."""
+    for table, stem in DEFAULT_STEMS.items():
+        register_and_analyze(spark, f"{stem}_{uuid.uuid4().hex[:12]}", table_path(folder, table))
     return union_all([column_stats(read_table(spark, folder, t, with_filler=True), stem)
                       for t, stem in DEFAULT_STEMS.items()])
 
@@ -289,18 +294,13 @@ def load_lineorder_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_lineorder_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Bulk-load landed lines into a typed fact table, failing (and writing
+    """Bulk-load delivered lines into a typed fact table, failing (and writing
     nothing) on the first malformed line, then gather statistics."""
     target = fresh_path(spark, "lineorder-bulk")
-    staged = fs.sibling(target, "staging")
-    try:
-        feed.strict_rows(_feed(spark, folder)).write.mode("errorifexists") \
-            .option("compression", "zstd").parquet(staged)
-        fs.rename(spark, staged, target)
-    finally:
-        fs.delete_own(spark, staged)
+    files = read_parquet_table(spark, folder, "lineorder_files", DELIVERY_SCHEMA)
+    loaded = write_new(feed.strict_rows(files, place="byte_offset"), target)
     register_and_analyze(spark, f"lineorder_bulk_{uuid.uuid4().hex[:12]}", target)
-    return spark.read.schema(table_schema("lineorder")).parquet(target)
+    return loaded
 
 
 def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:

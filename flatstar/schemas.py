@@ -69,7 +69,7 @@ FLAT_SCHEMA = _struct(
     *(LINEORDER_COLUMNS + CUSTOMER_COLUMNS[1:] + SUPPLIER_COLUMNS[1:] + PART_COLUMNS[1:]))
 
 # Column that names the date partition of a stored flat table: the first day
-# of the period (year or month) that holds lo_orderdate.
+# of the period (of a chosen width, a year by default) that holds lo_orderdate.
 PERIOD_COLUMN = "period_start"
 
 # Sort keys inside each stored partition, most selective filters first, so
@@ -118,6 +118,12 @@ RUN_LOG_SCHEMA = _struct(
     ("duration_ms", T.FloatType()), ("created_at", T.TimestampNTZType()),
 )
 
+# A raw line of a delivered CSV file, placed by its first byte.
+DELIVERY_SCHEMA = _struct(
+    ("file_name", STR), ("byte_offset", L), ("arrived_at", T.TimestampNTZType()),
+    ("line", STR),
+)
+
 # A landed raw line of a CSV file.
 FEED_SCHEMA = _struct(
     ("file_name", STR), ("line_no", I), ("arrived_at", T.TimestampNTZType()),

@@ -30,6 +30,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Give a file this modification time."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, epoch_ms, -1)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Recursively delete a path this run created (staging output)."""
     fs, p = _fs(spark, path)

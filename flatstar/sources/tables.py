@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstar.schemas import STAR_TABLES, table_columns, table_schema
+from flatstar.sources import fs
 
 # Logical table -> file stem inside a star folder.
 DEFAULT_STEMS = {
@@ -53,6 +54,21 @@ def read_parquet_table(spark: SparkSession, folder: str, stem: str, schema=None)
     return reader.parquet(f"{folder.rstrip('/')}/{stem}.parquet")
 
 
+def write_new(df: DataFrame, target: str) -> DataFrame:
+    """Store ``df`` as a new Parquet table at ``target`` and read it back. The
+    rows go to a staging folder first, so a job that fails leaves nothing."""
+    spark = df.sparkSession
+    if fs.exists(spark, target):
+        raise FileExistsError(f"{target} already exists")
+    staged = fs.sibling(target, "staging")
+    try:
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(staged)
+        fs.rename(spark, staged, target)
+    finally:
+        fs.delete_own(spark, staged)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def row_count_table(rows: list[tuple[str, DataFrame]]) -> DataFrame:
     """One row per (table_name, row_count) from stored tables read back.
 

@@ -32,6 +32,7 @@ from flatstar.operators.flatten import flatten
 from flatstar.operators.layout import period_start
 from flatstar.schemas import FLAT_COLUMNS, PERIOD_COLUMN, table_columns, table_schema
 from flatstar.sources.csv_text import parse_lines
+from flatstar.sources.tables import write_new
 
 BATCH_COLUMN = "batch_id"
 # Copies and moves keep a file's modification time, so a file that lands today
@@ -56,21 +57,30 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int =
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add the 1-based ``line_no`` of each line within its file.
 
-    ``lines`` is a batch of :func:`landed_lines`; it must be persisted by the
-    caller so that the task-local positions are computed once.
+    ``lines`` has file_name, ``_split`` (where in its file a line's piece starts)
+    and ``_pos``, which grows along each piece; it must be persisted or stored by
+    the caller so that the positions are computed once.
     """
     splits = (lines.groupBy("file_name", "_split")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")))
     earlier = Window.partitionBy("file_name").orderBy("_split") \
         .rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per file split of the batch: bounded by the trigger size.
-    return (lines.join(F.broadcast(splits), ["file_name", "_split"])
-            .withColumn("line_no", (F.col("_before") + F.col("_pos") - F.col("_first") + 1)
-                        .cast("int"))
+    return (lines.join(splits, ["file_name", "_split"])
+            .withColumn("line_no", F.col("_before") + F.col("_pos") - F.col("_first") + 1)
             .drop("_n", "_first", "_before", "_pos", "_split"))
 
 
+def numbered_lines(spark: SparkSession, landing: str, stored: str) -> DataFrame:
+    """Every line of the text files in ``landing`` as file_name, line_no and line,
+    unchanged but for its line feed. Large files are read in several pieces. The
+    lines are stored at ``stored`` with their places before they are numbered."""
+    lines = (spark.read.format("text").option("lineSep", "\n").load(landing)
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
+    return number_lines(write_new(lines, stored)).select("file_name", "line_no", "line")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").option("compression", "zstd") \
         .parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
@@ -90,7 +100,8 @@ def ingest(spark: SparkSession, landing: str, target: str, quarantine: str,
         # A batch is bounded by the trigger size, so its parsed lines are
         # kept for the two writes: each line is parsed once, and the filters
         # on the verdict stay above the stored rows.
-        parsed = parse_lines(number_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = number_lines(lines).withColumn("line_no", F.col("line_no").cast("int"))
+        parsed = parse_lines(numbered).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(parsed.where("well_formed")
                          .select(*ORIGIN, *table_columns("lineorder")), target, batch_id)
