@@ -57,12 +57,15 @@ def join_orphan_audit(lineorder: DataFrame, customer: DataFrame, supplier: DataF
 def duplicate_line_audit(lineorder: DataFrame) -> DataFrame:
     """Order lines stored more than once: copies and distinct versions.
 
-    One shuffle on (order key, line number) serves both aggregations: the
-    distinct-row count (NULLs grouping together) and the per-line totals.
+    Lines are counted by their two keys first, so only rows of repeated lines
+    are shuffled whole. NULLs group together.
     """
     cols = table_columns("lineorder")
     keys = ["lo_orderkey", "lo_linenumber"]
-    versions = (lineorder.select(*cols).repartition(*keys)
+    repeated = (lineorder.groupBy(F.col(keys[0]).alias("_order"), F.col(keys[1]).alias("_line"))
+                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    same = F.col(keys[0]).eqNullSafe(F.col("_order")) & F.col(keys[1]).eqNullSafe(F.col("_line"))
+    versions = (lineorder.select(*cols).join(repeated, same, "left_semi")
                 .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")))
     return (versions.groupBy(*keys)
             .agg(F.sum("n").cast("long").alias("copies"),

@@ -110,6 +110,11 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     if target_exists and mode == "errorifexists":
         raise FileExistsError(f"flat table {target} already exists")
     rows = checked_flat(flat) if check else flat.select(*FLAT_COLUMNS)
+    if partitions is None:
+        # Large inputs need more range tasks than the session's default; for
+        # others the number stays open, so small ranges are merged.
+        needed = files_per_bucket(flat, 1)
+        partitions = needed if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
     staged = fs.sibling(target, "staging")
     try:
         _write_partitioned(cluster(with_period(rows, every=every), keys, partitions),

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from flatstar.functions import conform
 from flatstar.operators import audits, feed, runlog
 from flatstar.operators.flatten import flatten
-from flatstar.operators.layout import (bucket_of_file, compact, read_stored, scan_flat,
+from flatstar.operators.layout import (bucket_of_file, compact, files_per_bucket, read_stored, scan_flat,
                                        stored_schema, write_bucketed, write_flat)
 from flatstar.operators.stats import (analyze, column_stats, distinct_estimates,
                                       register_and_analyze, union_all)
@@ -354,11 +354,13 @@ def flatten_landing(spark: SparkSession, landing: str, folder: str, root: str) -
 
 
 def compact_ingested(spark: SparkSession, target: str, compacted: str,
-                     max_files_per_year: int = 2) -> DataFrame:
+                     max_files_per_year: int | None = None) -> DataFrame:
     """Rewrite a streaming load's small files into few date-ordered files
-    per order year at a new location and read them back."""
-    compact(ingest.read_ingested(spark, target), compacted, "lo_orderdate",
-            ["lo_orderkey", "lo_linenumber"], max_files_per_year)
+    per order year at a new location and read them back. Without a limit,
+    their number follows from the input's bytes, spread over seven years."""
+    loaded = ingest.read_ingested(spark, target)
+    compact(loaded, compacted, "lo_orderdate", ["lo_orderkey", "lo_linenumber"],
+            max_files_per_year or max(2, files_per_bucket(loaded, 7)))
     return spark.read.schema(ingest.INGESTED_SCHEMA).parquet(compacted) \
         .select(*[f.name for f in ingest.INGESTED_SCHEMA.fields])
 
