@@ -11,6 +11,7 @@ to the language that codes it shortest.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 from flatstar.llm.words import WordCache, Words, slices, worker_cache
 
 ORDER = 4
-# About so many labelled documents, drawn by a hash of doc_id, train the trees.
-TRAINING_DOCUMENTS = 4000
+# About so many documents of each language, drawn by a hash of doc_id, train its
+# tree; a language with fewer gives all of them.
+TRAINING_DOCUMENTS = 3000
 UNKNOWN = "und"
 # A byte never seen at all, or the end of a word, costs this after the last escape.
 _UNSEEN_BITS = float(np.log2(257))
+# A byte and its context, and above them the context's length, in one number.
+_DEPTH_BIT = np.uint64(8 * (ORDER + 1))
+_BYTES = (np.uint64(1) << _DEPTH_BIT) - np.uint64(1)
 
 
 def _contexts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,6 +48,24 @@ def _contexts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return packed, np.minimum(place + 1, ORDER), owner
 
 
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the bytes in context of words with lang, word and n. A byte in
+    context is one number: the byte and its context, and the context's length."""
+    for batch in batches:
+        packed, depth, owner = _contexts(batch.column("word").to_pylist())
+        depth = depth.astype(np.uint64)
+        grams = packed & ((np.uint64(1) << np.uint64(8) * (depth + np.uint64(1))) - np.uint64(1)) | depth << _DEPTH_BIT
+        lang = batch.column("lang").dictionary_encode()
+        count = batch.column("n").to_numpy()[owner]
+        language = lang.indices.to_numpy()[owner]
+        for code, name in enumerate(lang.dictionary.to_pylist()):
+            own = language == code
+            distinct, at = np.unique(grams[own], return_inverse=True)
+            sums = np.bincount(at, count[own], len(distinct)).astype(np.int64)
+            yield pa.record_batch([pa.array([name] * len(distinct), pa.string()), pa.array(distinct.astype(np.int64)), pa.array(sums)],
+                                  ["lang", "gram", "n"])
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted number is in the sorted keys, and whether it is."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -56,10 +79,10 @@ class ContextTrees:
     ``escapes[k]`` one per context of k bytes; columns are languages.
     """
 
-    def __init__(self, languages: list[str], words: list[str], language: np.ndarray, count: np.ndarray):
+    def __init__(self, languages: list[str], grams: np.ndarray, language: np.ndarray, count: np.ndarray):
+        """From the numbers that ``_grams`` gives, each with its language and count."""
         self.name, self.languages = uuid.uuid4().hex, languages
-        packed, depth, owner = _contexts(words)
-        language, count = language[owner], count[owner].astype(np.float64)
+        packed, depth = grams & _BYTES, grams >> _DEPTH_BIT
         self.keys, self.costs, self.context_keys, self.escapes = [], [], [], []
         for k in range(ORDER + 1):
             deep = depth >= k
@@ -105,20 +128,29 @@ class ContextTrees:
 
 def train(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> ContextTrees | None:
     """Context trees from the texts and languages of ``docs`` (doc_id, text,
-    lang). Rows without text or lang are left out; without any, there is no model."""
-    labelled = docs.filter("text is not null and lang is not null")
-    share = min(1.0, sample / max(1, labelled.select("lang").count()))
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    lang), with about ``sample`` documents of each language, so a rare language
+    is learned however many documents the others have. Rows without text or lang
+    are left out; without any, there is no model."""
+    # 53 bits, which a double holds exactly.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11)
+    labelled = docs.filter("text is not null and lang is not null").select("lang", "text", draw.alias("draw"))
+    share_limit = (F.least(F.lit(1.0), F.lit(sample) / F.count("*")) * 2.0 ** 53).cast("long")
+    # The lowest draw is always taken, so no language is left without a document.
+    limits = labelled.groupBy("lang").agg(F.greatest(F.min("draw"), share_limit).alias("limit"))
+    drawn = labelled.join(F.broadcast(limits), "lang").filter("draw <= limit")
     words = (drawn.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).filter("word <> ''")
-             .groupBy("lang", "word").agg(F.count("*").alias("n")).toArrow())
-    if not words.num_rows:
+             .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    # Distinct words grow with the texts, their parts of a few bytes hardly do, so
+    # only those are sent to the driver.
+    grams = (words.mapInArrow(_grams, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
+    if not grams.num_rows:
         return None
-    languages = sorted(set(words["lang"].to_pylist()))
-    number = {lang: i for i, lang in enumerate(languages)}
-    order = pc.sort_indices(words, [("lang", "ascending"), ("word", "ascending")])
-    words = words.take(order)
-    return ContextTrees(languages, words["word"].to_pylist(), np.array([number[x] for x in words["lang"].to_pylist()]),
-                        words["n"].to_numpy())
+    lang = grams["lang"].combine_chunks().dictionary_encode()
+    languages = sorted(lang.dictionary.to_pylist())
+    number = np.array([languages.index(name) for name in lang.dictionary.to_pylist()])
+    return ContextTrees(languages, grams["gram"].to_numpy().astype(np.uint64), number[lang.indices.to_numpy()],
+                        grams["n"].to_numpy().astype(np.float64))
 
 
 def identify(text: Column, trees: ContextTrees | None) -> Column:
