@@ -1,7 +1,7 @@
 """Secrets in texts: three fixed patterns, and strings that look random.
 
 Two character Markov models, one of random strings and one of ordinary
-identifiers, are compared on every longer word that holds a digit. The word is
+identifiers, are compared on every word of 12 characters or more. The word is
 reported when its log-likelihood ratio exceeds a threshold. Everything runs as
 built-in column functions.
 """
@@ -22,10 +22,15 @@ _ACCESS = r"AKIA[A-Z0-9]{14,}()"
 _HEX = r"[0-9a-f]{16,}()"
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _WORD = r"[A-Za-z0-9+/_=-]"
-_CANDIDATE = rf"(?<!{_WORD})(?=[A-Za-z+/_=-]*[0-9]){_WORD}{{16,}}()"
-ASSIGNED_CHARACTERS = 12
+# Assigned secrets and random strings have so many characters at least.
+LEAST_CHARACTERS = 12
+# Lines of punctuation alone are no strings.
+_CANDIDATE = rf"(?<!{_WORD})(?=[+/_=-]*[A-Za-z0-9]){_WORD}{{{LEAST_CHARACTERS},}}()"
 # Natural logarithm of how much likelier the random model must make a word.
 THRESHOLD = 12.0
+# How often identifiers repeat a character, as in xxxx, or go on to the next, as in
+# abcd or 1234, besides what the samples show.
+RUNS = 0.05
 # About so many documents, drawn by a hash of doc_id, give the training samples.
 TRAINING_DOCUMENTS = 20_000
 
@@ -55,7 +60,7 @@ def labelled_samples(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataF
     share = min(1.0, sample / max(1, docs.select("doc_id").count()))
     drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
     values = [F.regexp_extract_all("text", F.lit(p), F.lit(i)) for p, i in ((_ASSIGN, 1), (_ACCESS, 0), (_HEX, 0))]
-    found = drawn.select(F.explode(F.concat(*values)).alias("word")).filter(F.length("word") >= ASSIGNED_CHARACTERS)
+    found = drawn.select(F.explode(F.concat(*values)).alias("word")).filter(F.length("word") >= LEAST_CHARACTERS)
     plain = drawn.select(F.explode(F.split("text", r"[^A-Za-z0-9+/_=-]+")).alias("word")).filter(F.length("word") >= 4)
     ordinary = plain.filter(~F.col("word").rlike(rf"^{_HEX}$|{_ACCESS}|=") & (F.length("word") < 40))
     return found.select("word", F.lit(True).alias("random")).union(ordinary.select("word", F.lit(False).alias("random")))
@@ -82,6 +87,11 @@ def train(samples: DataFrame) -> list[float]:
     for row in pairs.filter(F.col("pair").rlike(rf"^{_WORD}{_WORD}$")).groupBy("random", "pair").agg(F.sum("n").alias("n")).collect():
         first, second = (_SYMBOLS.index(c) + 1 for c in row.pair)
         counts[row.random][first][second] += row.n
+    for first, row in enumerate(counts[False]):
+        runs = RUNS * sum(row)
+        for second in (first, first + 1):
+            if second < size:
+                row[second] += runs
     return [math.log(r / sum(random)) - math.log(o / sum(ordinary))
             for random, ordinary in zip(counts[True], counts[False]) for r, o in zip(random, ordinary)]
 
@@ -110,7 +120,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, model: list[float], thres
     patterns = {"assign": _ASSIGN, "access": _ACCESS, "hex": _HEX, "random": _CANDIDATE}
     # Matches are stored, since the steps below use them several times.
     found = store(spark, docs.select(*others, *(_found(text, patterns[kind]).alias(kind) for kind in KINDS)), "matches")
-    found = found.withColumn("assign", F.filter("assign", lambda s: s["size"] >= ASSIGNED_CHARACTERS))
+    found = found.withColumn("assign", F.filter("assign", lambda s: s["size"] >= LEAST_CHARACTERS))
     fixed = F.concat("assign", "access", "hex")
     new = F.filter("random", lambda s: ~F.exists(fixed, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
                    & (_ratio(s["word"], model) > threshold))
