@@ -38,9 +38,9 @@ TRAINING_DOCUMENTS = 20_000
 TRAINING_WORDS = 3000
 LANDMARKS = 400
 RETRAININGS = 1
-# Twice the log-likelihood ratio beyond which a word's documents are toxic not by chance,
-# and the least part of the toxic documents that such a word is in.
-EVIDENCE, LEAST_SHARE = 18.0, 0.01
+# Twice the log-likelihood ratio beyond which a word's documents are toxic not by
+# chance. It rises with the number of words that could get there, see ``train``.
+EVIDENCE = 18.0
 # Longer words are taken in overlapping windows of this length.
 _WINDOW = 24
 # Letters told apart: the most frequent ones of the training words.
@@ -265,8 +265,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS)
              .agg(F.sum("toxic").alias("up"), F.count("*").alias("n"))
              .withColumn("evidence", F.when(rate > base, 2 * (part(F.col("up"), rate, base) + part(F.col("n") - F.col("up"), 1 - rate, 1 - base)))
                          .otherwise(0.0)))
-    telling = (F.col("evidence") >= EVIDENCE) & (F.col("up") >= LEAST_SHARE * up) & (rate > 0.5)
-    words = store(docs.sparkSession, words.withColumn("telling", telling), "words")
+    words = store(docs.sparkSession, words, "words")
+    # Of n ordinary words, about n exp(-x / 2) have evidence x by chance. Words in too
+    # few places for the evidence can't be taken for toxic and don't count.
+    tested = words.filter(F.col("n") * (-2 * float(np.log(base))) >= EVIDENCE).count()
+    words = words.withColumn("telling", (F.col("evidence") >= max(EVIDENCE, 2 * float(np.log(max(1, tested))))) & (rate > 0.5))
     positive = [r.word for r in words.filter("telling").orderBy(F.desc("evidence"), "word").limit(TRAINING_WORDS).collect()]
     ordinary = words.filter("not telling and n > up")
     negative = [r.word for r in ordinary.orderBy(F.desc("n"), "word").limit(TRAINING_WORDS).collect()]
