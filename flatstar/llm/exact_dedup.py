@@ -4,8 +4,8 @@ Texts are equal when they are the same without white space. The index holds one
 entry per distinct text, in buckets that each cover a range of 64-bit hash keys.
 Its directory starts with one bucket and doubles: a bucket with more entries
 than its capacity is split by the next bit of the key. One task owns a bucket
-and writes it. Entries whose keys collide are chained in the bucket and told
-apart by comparing the bytes of their texts' SHA-256 digests.
+and writes it. Copies are grouped by key and SHA-256 digest before entries are
+placed, so texts whose keys collide have entries of their own.
 """
 
 from __future__ import annotations
