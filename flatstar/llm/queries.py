@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.llm import exact_dedup, language, mixing, ngram_join, packing, secret_scan, sharding, toxicity
+from flatstar.llm import (decontaminate, exact_dedup, language, mixing, ngram_join, packing, search, secret_scan, sharding,
+                          toxicity)
 from flatstar.llm.storage import read_documents, store
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +85,17 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.uniform_shards(spark, rows, SHARDS)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document consists of passages of benchmark items, and of which."""
+    found = decontaminate.find_passages(spark, read_documents(spark, folder).select("doc_id", "text"),
+                                        read_documents(spark, folder, "benchmark"))
+    ids = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", decontaminate.words_in_spans().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids.cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return search.best_documents(spark, read_documents(spark, folder), read_documents(spark, folder, "benchmark"))

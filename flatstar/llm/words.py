@@ -1,6 +1,7 @@
 """Words of an Arrow string column as 64-bit hashes, computed on whole buffers.
 
-A word is a run of characters other than the six ASCII white-space characters.
+A word is a run of characters other than the six ASCII white-space characters,
+or other than all ASCII characters but letters and digits.
 Operators that need words of every document share this module, so that no text
 is split into Python strings; only distinct words ever become strings.
 """
@@ -15,12 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
+# ASCII other than letters and digits.
+NOT_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 # Work arrays hold eight bytes per character, so texts are taken in slices.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-_BASE = 0x9E3779B97F4A7C15  # odd, so powers have inverses modulo 2^64
-_powers: tuple[np.ndarray, np.ndarray] | None = None
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,30 +32,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+def _byte_values(fold_case: bool, separators: bytes) -> np.ndarray:
+    values = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
     if fold_case:
         values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    values[list(WHITE_SPACE)] = 0
+    values[list(separators)] = 0
     return values
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
+_VALUES = {(fold, separators): _byte_values(fold, separators)
+           for fold in (False, True) for separators in (WHITE_SPACE, NOT_ALPHANUMERIC)}
+_IS_SEPARATOR = {separators: np.isin(np.arange(256), list(separators)) for separators in (WHITE_SPACE, NOT_ALPHANUMERIC)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, kept for the longest slice so far."""
-    global _powers
-    if _powers is None or len(_powers[0]) < n:
-        n = max(n, SLICE_BYTES + (1 << 16))
-        tables = []
-        for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(n, factor, np.uint64)
-            steps[0] = 1
-            tables.append(np.cumprod(steps, dtype=np.uint64))
-        _powers = (tables[0], tables[1])
-    return _powers
+def _factors(n: int) -> np.ndarray:
+    """A random odd factor for each of the first ``n`` places in a word."""
+    return mix(np.arange(1, n + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+
+
+_FACTORS = _factors(1 << 12)
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -75,10 +72,11 @@ class Words:
     """The words of a slice of texts.
 
     ``hashes`` has one entry per word in order; ``offsets[i]`` to
-    ``offsets[i + 1]`` are the words of text i.
+    ``offsets[i + 1]`` are the words of text i. A word's hash adds up its bytes,
+    each times a random factor of its place.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    def __init__(self, texts: pa.Array, fold_case: bool = False, separators: bytes = WHITE_SPACE):
         width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
         _, offset_buffer, data_buffer = texts.buffers()
         if len(texts):
@@ -88,7 +86,7 @@ class Words:
         data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.empty(0, np.uint8)
         self.data = data[offsets[0]:offsets[-1]]
         bounds = (offsets - offsets[0]).astype(np.int64)
-        inside = ~_IS_SPACE[self.data]
+        inside = ~_IS_SEPARATOR[separators][self.data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         heads = bounds[:-1][bounds[:-1] < len(inside)]
@@ -96,12 +94,16 @@ class Words:
         self.starts = np.flatnonzero(first)
         self.offsets = np.searchsorted(self.starts, bounds)
         if len(self.starts):
-            powers, inverses = _power_tables(len(self.data))
-            sums = np.add.reduceat(_VALUES[fold_case][self.data] * powers[:len(self.data)], self.starts)
-            self.hashes = mix(sums * inverses[self.starts])
+            spans = np.diff(self.starts, append=len(self.data))
+            longest = int(spans.max())
+            factors = _FACTORS if longest <= len(_FACTORS) else _factors(longest)
+            place = np.arange(self.starts[0], len(self.data)) - np.repeat(self.starts, spans)
+            values = _VALUES[fold_case, separators][self.data[self.starts[0]:]]
+            values *= factors[place]
+            self.hashes = mix(np.add.reduceat(values, self.starts - self.starts[0]))
         else:
             self.hashes = np.empty(0, np.uint64)
-        self._bounds = bounds
+        self._bounds, self._separators = bounds, separators
 
     def texts(self, words: np.ndarray) -> list[str]:
         """The words at these positions as strings."""
@@ -109,7 +111,7 @@ class Words:
         following = np.append(self.starts, len(self.data))[words + 1]
         ends = np.minimum(following, self._bounds[np.searchsorted(self._bounds, starts, side="right")])
         data = self.data.tobytes()
-        return [data[a:b].rstrip(WHITE_SPACE).decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        return [data[a:b].rstrip(self._separators).decode() for a, b in zip(starts.tolist(), ends.tolist())]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
