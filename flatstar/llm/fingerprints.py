@@ -133,12 +133,8 @@ def fingerprint(text: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal samples of two fingerprints, from 0 to 1."""
+    def sample(fingerprint: Column, i: Column) -> Column:
+        return F.substring(fingerprint.cast("binary"), i * SAMPLE_DIGITS + 1, F.lit(SAMPLE_DIGITS))
 
-    @F.arrow_udf("double")
-    def share(a: pa.Array, b: pa.Array) -> pa.Array:
-        width = SAMPLES * SAMPLE_DIGITS
-        digits = [np.frombuffer("".join(x.to_pylist()).encode(), f"S{SAMPLE_DIGITS}").reshape(-1, width // SAMPLE_DIGITS)
-                  for x in (a, b)]
-        return pa.array((digits[0] == digits[1]).mean(axis=1))
-
-    return share(left, right)
+    equal = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: sample(left, i) == sample(right, i))
+    return F.size(equal) / SAMPLES

@@ -25,6 +25,8 @@ LEAST_LENGTH = 6
 LEAST_COUNT = 5
 # A form occurs at least this many times as often as its variant.
 FORM_RATIO = 5
+# Up to so many distinct grams, some 50 MB, go to every executor.
+BROADCAST_GRAMS = 500_000
 
 _PREFIX_GRAMS = 3
 # Each further letter known of a word cuts the words that have the same by about so much.
@@ -42,13 +44,15 @@ def _order(gram: Column) -> Column:
     return F.struct(gram["words"].alias("words"), gram["gram"].alias("gram"))
 
 
-def _prefixes(words: DataFrame) -> DataFrame:
+def _prefixes(spark: SparkSession, words: DataFrame) -> DataFrame:
     """Add to (word, n) its prefix, an array of (words, gram, at); last, the place in
     the order of grams where it ends; and letters, a bit for each letter in it."""
     letters = F.split("word", "")
     grams = F.slice(F.transform(letters, lambda c, i: F.concat(c, F.get(letters, i + 1))), 1, F.char_length("word") - 1)
     placed = words.select("word", "n", F.posexplode(grams).alias("at", "gram"))
-    ranked = (placed.join(placed.groupBy("gram").agg(F.count("*").alias("words")), "gram")
+    common = store(spark, placed.groupBy("gram").agg(F.count("*").alias("words")), "grams")
+    # Alphabets are small, so a table of pairs of letters is too; that of a huge character set is joined by shuffling.
+    ranked = (placed.join(F.broadcast(common) if common.count() <= BROADCAST_GRAMS else common, "gram")
               .groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("words", "gram", "at"))).alias("prefix"))
               .withColumn("last", _order(F.get("prefix", F.lit(_PREFIX_GRAMS - 1)))))
     # If the last gram occurs in the word again, that place belongs to the prefix too.
@@ -90,7 +94,7 @@ def _pivot_keys(prefix: Column) -> Column:
 def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     """All pairs of near words of (word, n), in both directions, as (word, n, near,
     near_n). Words need at least five characters and must be distinct."""
-    prefixes = store(spark, _prefixes(words), "word-grams")
+    prefixes = store(spark, _prefixes(spark, words), "word-grams")
     length = F.char_length("word").alias("length")
     pivots = prefixes.select("word", "n", "last", "letters", length, F.explode(_pivot_keys(F.col("prefix"))).alias("key"))
     keys = F.flatten(F.transform("prefix", lambda g: F.array(_start_key(g), _end_key(g))))

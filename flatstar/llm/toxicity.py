@@ -175,7 +175,8 @@ def spelled_words(words: Words) -> Iterator[tuple[int, str]]:
 def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct word of a text with a hash of the words around it."""
     for batch in batches:
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        toxics = iter(batch.column(1).to_pylist())
+        for text, toxic in ((text, next(toxics)) for part in slices(batch.column(0)) for text in part.to_pylist()):
             said = ["", *map(plain, text.split()), ""]
             around = {word: crc32(f"{before} {after}".encode())
                       for before, word, after in zip(said, said[1:], said[2:]) if 3 <= len(word) <= _WINDOW}
