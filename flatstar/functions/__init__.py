@@ -66,31 +66,52 @@ def _date(value: str | _dt.date) -> str:
 # operation; Catalyst sees exactly the same expressions, so the same filters
 # are pushed to the Parquet scan and the partition pruner.
 
-def eq(col: str, value) -> str:
+class Predicate(str):
+    """A predicate's SQL text that also knows its column and the ranges of values
+    that pass, each as (lowest, highest, whether the highest itself passes)."""
+
+    column: str
+    ranges: list[tuple]
+
+    def __new__(cls, text: str, column: str, ranges: list[tuple]):
+        self = super().__new__(cls, text)
+        self.column, self.ranges = column, ranges
+        return self
+
+    def may_match(self, low: str, high: str) -> str:
+        """SQL that is true if a value between the SQL expressions ``low`` and
+        ``high`` can pass."""
+        return " OR ".join("(" + " AND ".join(
+            ([] if first is None else [f"{high} >= {sql_literal(first)}"])
+            + [f"{low} {'<=' if closed else '<'} {sql_literal(last)}"]) + ")" for first, last, closed in self.ranges) or "FALSE"
+
+
+def eq(col: str, value) -> Predicate:
     """Equality; text compares byte for byte and NULL never matches."""
-    return f"{sql_name(col)} = {sql_literal(value)}"
+    return Predicate(f"{sql_name(col)} = {sql_literal(value)}", col, [(value, value, True)])
 
 
-def lt(col: str, value) -> str:
+def lt(col: str, value) -> Predicate:
     """Strict upper bound."""
-    return f"{sql_name(col)} < {sql_literal(value)}"
+    return Predicate(f"{sql_name(col)} < {sql_literal(value)}", col, [(None, value, False)])
 
 
-def between(col: str, low, high) -> str:
+def between(col: str, low, high) -> Predicate:
     """Inclusive range; on text the order is bytewise, so 'MFGR#22210' lies
     between 'MFGR#2221' and 'MFGR#2228'."""
-    return f"{sql_name(col)} BETWEEN {sql_literal(low)} AND {sql_literal(high)}"
+    return Predicate(f"{sql_name(col)} BETWEEN {sql_literal(low)} AND {sql_literal(high)}", col, [(low, high, True)])
 
 
-def during(col: str, start: str | _dt.date, end: str | _dt.date) -> str:
+def during(col: str, start: str | _dt.date, end: str | _dt.date) -> Predicate:
     """Half-open date range ``start <= col < end`` on the bare column, so that
     Parquet receives both bounds as pushed filters."""
-    return f"{sql_name(col)} >= {_date(start)} AND {sql_name(col)} < {_date(end)}"
+    return Predicate(f"{sql_name(col)} >= {_date(start)} AND {sql_name(col)} < {_date(end)}", col, [(_day(start), _day(end), False)])
 
 
-def one_of(col: str, values: Iterable) -> str:
+def one_of(col: str, values: Iterable) -> Predicate:
     """Membership in a literal list."""
-    return f"{sql_name(col)} IN ({', '.join(sql_literal(v) for v in values)})"
+    values = list(values)
+    return Predicate(f"{sql_name(col)} IN ({', '.join(sql_literal(v) for v in values)})", col, [(v, v, True) for v in values])
 
 
 def all_of(predicates: Iterable[str]) -> str:

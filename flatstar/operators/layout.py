@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatstar.functions import sql_literal, sql_name
 from flatstar.operators.flatten import checked_flat
 from flatstar.schemas import (CLUSTER_KEYS, FLAT_COLUMNS, FLAT_END_DAY, FLAT_FIRST_DAY,
                               FLAT_SCHEMA, PERIOD_COLUMN)
@@ -27,6 +28,9 @@ FLAT_CODEC = "lz4_raw"
 
 _WIDTH = re.compile(r"(?:([1-9][0-9]*) )?(day|month|year)s?")
 _FIRST = _dt.date.fromisoformat(FLAT_FIRST_DAY)
+_PERIODS = "period_starts"
+# What Spark names the partition of rows without a value.
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _width(every: str) -> tuple[int, int]:
@@ -83,14 +87,16 @@ def cluster(df: DataFrame, keys: list[str] = CLUSTER_KEYS,
     return ranged.sortWithinPartitions(*order)
 
 
-def _write_partitioned(df: DataFrame, path: str, mode: str, codec: str) -> None:
-    (df.write.mode(mode).option("compression", codec)
-     .partitionBy(PERIOD_COLUMN).parquet(path))
+def _write_partitioned(df: DataFrame, path: str, codec: str, group_rows: int | None = None) -> None:
+    writer = df.write.mode("errorifexists").option("compression", codec)
+    if group_rows:
+        writer = writer.option("parquet.block.row.count.limit", group_rows)
+    writer.partitionBy(PERIOD_COLUMN).parquet(path)
 
 
 def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every: str = "year",
                keys: list[str] = CLUSTER_KEYS, partitions: int | None = None,
-               check: bool = True, codec: str = FLAT_CODEC) -> str:
+               check: bool = True, codec: str = FLAT_CODEC, group_rows: int | None = None) -> str:
     """Store flat rows at ``target``, partitioned by period and clustered.
 
     ``mode`` is ``"errorifexists"`` (refuse an existing target) or
@@ -101,6 +107,7 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     is first moved aside, to a hidden folder beside it that starts with
     ``.<name>.previous-``, and moved back if the new one can't take its place.
     It stays there for readers that still use it; the caller removes it.
+    ``group_rows`` is the most rows that a Parquet row group takes.
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError("mode must be 'errorifexists' or 'overwrite'")
@@ -118,7 +125,7 @@ def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every:
     staged = fs.sibling(target, "staging")
     try:
         _write_partitioned(cluster(with_period(rows, every=every), keys, partitions),
-                           staged, "errorifexists", codec)
+                           staged, codec, group_rows)
         previous = fs.sibling(target, "previous") if target_exists else None
         if previous:
             fs.rename(spark, target, previous)
@@ -153,7 +160,7 @@ def replace_periods(flat: DataFrame, target: str, periods: list[_dt.date], every
             done.append((source, to))
 
     try:
-        _write_partitioned(cluster(with_period(flat, every=every), keys), staged, "errorifexists", codec)
+        _write_partitioned(cluster(with_period(flat, every=every), keys), staged, codec)
         fs.make_folder(spark, previous)
         try:
             for period in periods:
@@ -174,40 +181,51 @@ def stored_schema() -> T.StructType:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A stored flat table with its partition column, fixed schema."""
-    return spark.read.schema(stored_schema()).option("basePath", path).parquet(path)
+    """A stored flat table with its partition column, fixed schema. The column's
+    metadata lists the first days of the table's partitions, whatever their width."""
+    periods = [name.partition("=")[2] for name in fs.list_folders(spark, path) if name.startswith(f"{PERIOD_COLUMN}=")]
+    return with_known_periods(spark.read.schema(stored_schema()).option("basePath", path).parquet(path), periods)
 
 
-def _as_date(value: str | _dt.date) -> _dt.date:
-    return _dt.date.fromisoformat(value) if isinstance(value, str) else value
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """As :func:`read_stored`, for a stored flat table by its catalog name."""
+    return with_known_periods(spark.table(name), [r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()])
 
 
-def _floor(day: _dt.date, every: str) -> _dt.date:
-    months, days = _width(every)
-    if days:
-        return day - _dt.timedelta((day - _FIRST).days % days)
-    passed = day.year * 12 + day.month - (_FIRST.year * 12 + _FIRST.month)
-    first = day.year * 12 + day.month - 1 - passed % months
-    return _dt.date(first // 12, first % 12 + 1, 1)
+def with_known_periods(stored: DataFrame, periods: list[str]) -> DataFrame:
+    return stored.withMetadata(PERIOD_COLUMN, {_PERIODS: sorted(p for p in periods if p != NO_PARTITION)})
+
+
+def period_range(stored: DataFrame, start: _dt.date | None, end: _dt.date | None) -> str:
+    """SQL for the partitions that can hold order dates from ``start`` on and before
+    ``end``. The partition with ``start`` in it is the last one that begins by then;
+    if the table's partitions aren't known, none is left out at that end."""
+    known = stored.schema[PERIOD_COLUMN].metadata.get(_PERIODS, [])
+    first = max((p for p in known if start is not None and p <= start.isoformat()), default=None)
+    bounds = [] if first is None else [f"{sql_name(PERIOD_COLUMN)} >= {sql_literal(_dt.date.fromisoformat(first))}"]
+    return " AND ".join(bounds + ([] if end is None else [f"{sql_name(PERIOD_COLUMN)} < {sql_literal(end)}"])) or "TRUE"
+
+
+def _as_date(value: str | _dt.date) -> _dt.date:
+    return _dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
 def scan_flat(spark: SparkSession, path: str, start: str | _dt.date | None = None,
-              end: str | _dt.date | None = None, every: str = "year") -> DataFrame:
+              end: str | _dt.date | None = None) -> DataFrame:
     """Read a stored flat table, optionally for ``start <= lo_orderdate < end``.
 
     Spark prunes partitions only from filters on the partition column, so the
-    date range is turned into bounds on ``period_start`` (the period of
-    ``start`` onward, before ``end``) and the exact date filter is kept as
-    well. The result has the 38 flat columns.
+    date range is turned into bounds on ``period_start`` and the exact date
+    filter is kept as well. The result has the 38 flat columns.
     """
     df = read_stored(spark, path)
-    if start is not None:
-        s = _as_date(start)
-        df = df.where((F.col(PERIOD_COLUMN) >= F.lit(_floor(s, every))) & (F.col("lo_orderdate") >= F.lit(s)))
-    if end is not None:
-        e = _as_date(end)
-        df = df.where((F.col(PERIOD_COLUMN) < F.lit(e)) & (F.col("lo_orderdate") < F.lit(e)))
-    return df.select(*FLAT_COLUMNS)
+    s, e = (None if day is None else _as_date(day) for day in (start, end))
+    rows = df.where(period_range(df, s, e))
+    if s is not None:
+        rows = rows.where(F.col("lo_orderdate") >= F.lit(s))
+    if e is not None:
+        rows = rows.where(F.col("lo_orderdate") < F.lit(e))
+    return rows.select(*FLAT_COLUMNS)
 
 
 # Bytes each task should write when a bucketed table is stored.

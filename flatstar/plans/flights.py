@@ -19,21 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatstar.functions import (DISCOUNT_REVENUE, ORDER_YEAR, PROFIT, all_of, between,
-                                during, eq, lt, one_of, sql_literal, sql_name, where)
+                                during, eq, lt, one_of, where)
+from flatstar.operators.layout import period_range
 from flatstar.schemas import PERIOD_COLUMN, QUERY_NAMES
 
 
 def date_range(flat: DataFrame | None, start: str, end: str) -> str:
-    """``start <= lo_orderdate < end``; on a stored table partitioned by
-    ``period_start`` also the partition bounds, since Spark prunes partitions
-    only from filters on the partition column. The lower bound is the year of
-    ``start``, valid for yearly and monthly partitions alike."""
+    """``start <= lo_orderdate < end``; on a stored table also the bounds of the
+    partitions that can hold these dates, since Spark prunes partitions only from
+    filters on the partition column."""
     pred = during("lo_orderdate", start, end)
     if flat is not None and PERIOD_COLUMN in flat.columns:
-        first = _dt.date.fromisoformat(start).replace(month=1, day=1)
-        period = sql_name(PERIOD_COLUMN)
-        pred = (f"{pred} AND {period} >= {sql_literal(first)}"
-                f" AND {period} < {sql_literal(_dt.date.fromisoformat(end))}")
+        return f"{pred} AND {period_range(flat, _dt.date.fromisoformat(start), _dt.date.fromisoformat(end))}"
     return pred
 
 

@@ -10,19 +10,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.functions import ORDER_YEAR
-from flatstar.operators import runlog
+from flatstar.functions import ORDER_YEAR, PROFIT
+from flatstar.operators import runlog, versions
+from flatstar.operators.blocks import groups_read, row_groups
 from flatstar.operators.cube import drilldown_cube as cube_of
 from flatstar.operators.deliveries import LINE_KEYS, delivered_lines, merge_lines
 from flatstar.operators.flatten import checked_flat, flatten
-from flatstar.operators.layout import period_end, read_stored, replace_periods, scan_flat, write_flat
+from flatstar.operators.layout import period_end, read_stored, replace_periods, scan_flat, stored_table, write_flat
 from flatstar.operators.repair import repair_customers as repaired_and_set_aside
 from flatstar.operators.stats import catalog_stats, register_and_analyze
-from flatstar.plans import suite
+from flatstar.plans import flights, suite
 from flatstar.plans.jobs import flat_rows
-from flatstar.schemas import DELIVERY_SCHEMA, FLAT_COLUMNS, PERIOD_COLUMN
+from flatstar.schemas import DELIVERY_SCHEMA, FLAT_COLUMNS, FLAT_SCHEMA, PERIOD_COLUMN
 from flatstar.session import fresh_path
-from flatstar.sources.tables import read_parquet_table, read_table, write_new
+from flatstar.sources.tables import read_parquet_table, read_star, read_table, write_new
 
 
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,7 @@ def benchmark_table(spark: SparkSession, table: str, log_path: str, test_name: s
     """Run the thirteen queries on the flat table that the catalog knows as
     ``table``, under these settings, and save the timings to an existing log.
     Returns the rows it added, each with the result's rows and the log's size."""
-    runs = suite.run_suite(spark, lambda: spark.table(table), fresh_path(spark, "benchmark"), table, test_name, iterations,
+    runs = suite.run_suite(spark, lambda: stored_table(spark, table), fresh_path(spark, "benchmark"), table, test_name, iterations,
                            scale=scale, settings=settings, log_path=log_path)
     log = runlog.read_log(spark, log_path)
     saved = log.where((F.col("table_name") == table) & (F.col("test_name") == test_name)).first()
@@ -121,3 +122,38 @@ def benchmark_table(spark: SparkSession, table: str, log_path: str, test_name: s
                        "iteration", "result_rows", "duration_ms",
                        F.lit(str(saved.created_at)).cast("timestamp_ntz").alias("created_at"),
                        F.lit(log.count()).cast("long").alias("log_rows"))
+
+
+def flat_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the flat table, then a version with the delivered lines merged in, and
+    restore the first. Returns rows, revenue and profit per version and year."""
+    root, t = fresh_path(spark, "flat-versions"), read_star(spark, folder)
+    first = versions.publish(spark, flat_rows(spark, folder), root)
+    versions.publish(spark, flatten(merge_lineorder_files(spark, folder), t["customer"], t["supplier"], t["part"]), root)
+    versions.restore(spark, root, first)
+    current, report = versions.current_version(spark, root), None
+    for version in versions.versions(spark, root):
+        part = versions.read_version(spark, root, version).groupBy(F.expr(ORDER_YEAR).alias("year")).agg(
+            F.count("*").alias("row_count"), F.sum("lo_revenue").alias("revenue"), F.expr(f"sum({PROFIT})").alias("profit"))
+        part = part.select(F.lit(version).alias("version"), "*", F.lit(version == current).alias("is_current"))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+# Small enough that a year of a small table has several row groups.
+SKIPPING_GROUP_ROWS = 10_000
+
+
+def flat_block_skipping(spark: SparkSession, folder: str, group_rows: int = SKIPPING_GROUP_ROWS) -> DataFrame:
+    """Store the flat table twice, clustered and in order of the order key, and count
+    per flight query the row groups that its filter reads and skips."""
+    clustered = write_flat(flat_rows(spark, folder), fresh_path(spark, "flat-clustered"), group_rows=group_rows)
+    unclustered = write_flat(scan_flat(spark, clustered), fresh_path(spark, "flat-unclustered"), keys=["lo_orderkey"], check=False,
+                             group_rows=group_rows)
+    filters = {name: make_filter(None) for name, (_, make_filter, _) in flights.FLIGHTS.items()}
+    matching, report = flights.query_match_counts(read_stored(spark, clustered)).select("query_name", "matching_rows"), None
+    for layout, path in (("clustered", clustered), ("unclustered", unclustered)):
+        part = groups_read(row_groups(spark, path, FLAT_SCHEMA), filters).join(matching, "query_name").select(
+            F.lit(layout).alias("layout"), "query_name", "row_groups", "groups_read", "groups_skipped", "total_rows", "rows_read", "matching_rows")
+        report = part if report is None else report.unionByName(part)
+    return report

@@ -30,6 +30,36 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def move_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file ``src`` to ``dst`` in one step; an existing ``dst`` is an error."""
+    gateway, jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    target = hadoop.Path(dst)
+    context = hadoop.FileContext.getFileContext(_fs(spark, dst)[0].makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(_fs(spark, src)[0].makeQualified(hadoop.Path(src)), context.makeQualified(target),
+                   gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as a new file."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.writeUTF(text)
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A text written by :func:`write_text`."""
+    fs, p = _fs(spark, path)
+    opened = fs.open(p)
+    try:
+        return opened.readUTF()
+    finally:
+        opened.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
@@ -68,6 +98,18 @@ def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list
     return sorted(out)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def total_bytes(spark: SparkSession, paths: list[str], per_file_limit: int = 1000) -> int:
     """Bytes of the files ``paths``: each file's length for up to
     ``per_file_limit`` files, else one listing per folder holding them."""
