@@ -1,36 +1,50 @@
 """A live summary of sales per year, customer nation and manufacturer.
 
 Order lines may be delivered again, and late; the latest version of a line
-counts. Every batch adds its lines to a log, finds all versions of just these
-order lines there, and changes the summary by what their latest version adds now
-less what it added before. Each batch writes a new summary into a folder of its
-own, so readers always find a whole one, and a batch that runs again replaces its
-own files only.
+counts. One query reads landing files into a table of lines. Another keeps the
+newest version of every order line as keyed state, and changes the summary by what
+a newer version adds less what the one before it added. Each batch writes a new
+summary into a folder of its own, so readers always find a whole one, and a batch
+that runs again replaces its own files only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from flatstar.functions import ORDER_YEAR, PROFIT
-from flatstar.operators.deliveries import LINE_KEYS, VERSION, latest_versions
+from flatstar.operators.deliveries import LINE_KEYS, VERSION
 from flatstar.operators.flatten import join_dimension
 from flatstar.schemas import table_columns, table_schema
 from flatstar.sources import fs
 from flatstar.sources.csv_text import parse_lines
-from flatstar.streaming.ingest import BATCH_COLUMN, landed_lines, number_lines
+from flatstar.streaming.ingest import BATCH_COLUMN, MAX_FILE_AGE, landed_lines, number_lines
 
 GROUP = ["year", "c_nation", "p_mfgr"]
 # Sums, and how many values each holds: a sum of none is NULL.
 _MEASURES = ["line_count", "revenue", "profit", "revenues", "profits"]
 _SUMMARY_SCHEMA = "year int, c_nation string, p_mfgr string, " + ", ".join(f"{m} long" for m in _MEASURES)
 # A line's place in its file is its number here; it orders lines as offsets do.
-_LOG_SCHEMA = T.StructType(table_schema("lineorder").fields + [
+_LINES_SCHEMA = T.StructType(table_schema("lineorder").fields + [
     T.StructField("arrived_at", T.TimestampType()), T.StructField("file_name", T.StringType()),
-    T.StructField("byte_offset", T.LongType()), T.StructField(BATCH_COLUMN, T.LongType())])
+    T.StructField("byte_offset", T.LongType())])
+# What the summary needs of a line. As JSON, whole numbers stay exact in pandas, NULL or not.
+_FACT_SCHEMA = T.StructType([f for f in table_schema("lineorder").fields if f.name in (
+    "lo_custkey", "lo_suppkey", "lo_partkey", "lo_orderdate", "lo_revenue", "lo_supplycost")])
+_STATE_SCHEMA = "arrived_at long, file_name string, byte_offset long, fact string"
+_STATE_COLUMNS = [*VERSION, "fact"]
+# State lies on the executors' disks, and a batch saves what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def _summary_path(root: str, batch_id: int) -> str:
@@ -48,45 +62,90 @@ def _sums(lines: DataFrame, customers: DataFrame, suppliers: DataFrame, parts: D
             "sign", "sign * lo_revenue", f"sign * {profit}", "if(lo_revenue is null, 0, sign)", f"if({profit} is null, 0, sign)"))))
 
 
-def stream_summary(spark: SparkSession, landing: str, customers: DataFrame, suppliers: DataFrame, parts: DataFrame,
-                   root: str, max_files_per_trigger: int = 64, available_now: bool = True):
-    """Start keeping the summary of the files landing in ``landing`` below ``root``.
+def stream_lines(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 64, available_now: bool = True):
+    """Start reading the files landing in ``landing`` into ``root``/lines.
 
     Malformed lines, and those without order key or line number, go to
     ``root``/quarantine with their file and number. Returns the running query,
     which resumes after the last finished batch when started again.
     """
-    def summarise(batch_id: int) -> None:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/lines").where(F.col(BATCH_COLUMN) <= batch_id)
-        keys = log.where(F.col(BATCH_COLUMN) == batch_id).select(*LINE_KEYS).distinct()
-        versions = log.join(keys, LINE_KEYS, "left_semi")
-        now = latest_versions(versions).withColumn("sign", F.lit(1))
-        before = latest_versions(versions.where(F.col(BATCH_COLUMN) < batch_id)).withColumn("sign", F.lit(-1))
-        summary = _sums(now.unionByName(before), customers, suppliers, parts)
-        if batch_id:
-            summary = summary.unionByName(spark.read.schema(_SUMMARY_SCHEMA).parquet(_summary_path(root, batch_id - 1)))
-        (summary.groupBy(*GROUP).agg(*(F.sum(m).alias(m) for m in _MEASURES)).where("line_count > 0")
-         .write.mode("overwrite").parquet(_summary_path(root, batch_id)))
-
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{root}/lines/{BATCH_COLUMN}={batch_id}"
+        if fs.exists(spark, target):
+            return
         lines = batch.withColumn("_pos", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
         parsed = parse_lines(number_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
         good = F.col("well_formed") & F.col("lo_orderkey").isNotNull() & F.col("lo_linenumber").isNotNull()
+        staged = fs.sibling(target, "staging")
         try:
-            (parsed.where(good).withColumnRenamed("line_no", "byte_offset").select(*table_columns("lineorder"), *VERSION)
-             .write.mode("overwrite").parquet(f"{root}/lines/{BATCH_COLUMN}={batch_id}"))
             (parsed.where(~good).select("file_name", "line_no", "arrived_at", "line")
              .write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH_COLUMN}={batch_id}"))
+            # The lines appear all at once, last, and never change: others may be reading them.
+            (parsed.where(good).withColumnRenamed("line_no", "byte_offset").select(*table_columns("lineorder"), *VERSION)
+             .write.parquet(staged))
+            fs.rename(spark, staged, target)
         finally:
+            fs.delete_own(spark, staged)
             parsed.unpersist()
             lines.unpersist()
-        summarise(batch_id)
 
+    fs.make_folder(spark, f"{root}/lines")
     writer = (landed_lines(spark, landing, max_files_per_trigger).writeStream.foreachBatch(load_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an order line's newest version; say what it adds and what it takes back."""
+    before = newest = state.get if state.exists else None
+    for frame in frames:
+        for version in frame[_STATE_COLUMNS].itertuples(index=False, name=None):
+            if newest is None or version[:3] > newest[:3]:
+                newest = version
+    if newest is not before:
+        state.update(newest)
+        yield pd.DataFrame([(sign, version[3]) for sign, version in ((1, newest), (-1, before)) if version], columns=["sign", "fact"])
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """The session's settings with these, which a query that starts meanwhile keeps."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def stream_summary(spark: SparkSession, customers: DataFrame, suppliers: DataFrame, parts: DataFrame, root: str,
+                   max_files_per_trigger: int = 64, available_now: bool = True):
+    """Start keeping the summary of the lines that :func:`stream_lines` reads.
+
+    Each batch reads its own lines only: the newest version of every order line is
+    kept as state on the executors. Returns the running query, which resumes after
+    the last finished batch when started again. Both queries may run at once.
+    """
+    def summarise(changes: DataFrame, batch_id: int) -> None:
+        rows = changes.select("sign", F.from_json("fact", _FACT_SCHEMA).alias("fact")).select("sign", "fact.*")
+        summary = _sums(rows, customers, suppliers, parts)
+        if batch_id:
+            summary = summary.unionByName(spark.read.schema(_SUMMARY_SCHEMA).parquet(_summary_path(root, batch_id - 1)))
+        (summary.groupBy(*GROUP).agg(*(F.sum(m).alias(m) for m in _MEASURES)).where("line_count > 0")
+         .write.mode("overwrite").parquet(_summary_path(root, batch_id)))
+
+    lines = (spark.readStream.schema(_LINES_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{root}/lines"))
+    changes = (lines.select(*LINE_KEYS, F.unix_micros("arrived_at").alias("arrived_at"), "file_name", "byte_offset",
+                            F.to_json(F.struct(*_FACT_SCHEMA.names)).alias("fact"))
+               .groupBy(*LINE_KEYS).applyInPandasWithState(_newest, "sign int, fact string", _STATE_SCHEMA, "update", "NoTimeout"))
+    writer = changes.writeStream.outputMode("update").foreachBatch(summarise).option("checkpointLocation", f"{root}/summary-checkpoint")
+    with _settings(spark, _STATE_SETTINGS):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
     """The newest finished summary: year, c_nation, p_mfgr, line_count, revenue and profit."""
     finished = [int(path.rsplit("/", 2)[1].partition("=")[2]) for path in fs.list_files(spark, f"{root}/summary", "_SUCCESS")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from flatstar.schemas import table_schema
-from flatstar.streaming.sales_summary import read_summary, stream_summary
+from flatstar.streaming.sales_summary import read_summary, stream_lines, stream_summary
 
 
 # Made up: order lines as a landed file holds them.
@@ -24,8 +24,13 @@ def test_later_versions_take_back_earlier_ones(spark, tmp_path):
         (landing / name).write_text(text)
         os.utime(landing / name, (arrived, arrived))
 
+    read = []
+
     def summary():
-        stream_summary(spark, str(landing), customers, suppliers, parts, root, max_files_per_trigger=1).awaitTermination()
+        stream_lines(spark, str(landing), root, max_files_per_trigger=1).awaitTermination()
+        query = stream_summary(spark, customers, suppliers, parts, root)
+        query.awaitTermination()
+        read.append(sum(p.numInputRows for p in query.recentProgress))
         return sorted(tuple(r)[1:] for r in read_summary(spark, root).collect())
 
     land("b", 2000, _line(1, 100) + _line(2, 50) + "no line\n" + _line("", 7))
@@ -38,3 +43,5 @@ def test_later_versions_take_back_earlier_ones(spark, tmp_path):
     land("d", 4000, _line(1, "", 2))
     assert summary() == [("JAPAN", "MFGR#1", 3, None, None)]
     assert sorted(r.line for r in spark.read.parquet(f"{root}/quarantine").collect()) == [_line("", 7).strip(), "no line"]
+    # Every run reads the lines that are new, whatever came before.
+    assert read == [2, 2, 5]
