@@ -148,7 +148,7 @@ class WordCache:
     with one row each. Past ``limit`` words the cache starts afresh, which costs
     time but changes no result."""
 
-    def __init__(self, compute, limit: int = 200_000):
+    def __init__(self, compute, limit: int = 500_000):
         self.compute, self.limit = compute, limit
         self.reset()
 
