@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatstar.functions import checked_labels, checked_order_date
+from flatstar.operators.frequent import join_split
 from flatstar.schemas import (CUSTOMER_COLUMNS, FLAT_COLUMNS, FLAT_END_DAY,
                               FLAT_FIRST_DAY, PART_COLUMNS, SUPPLIER_COLUMNS)
 
 # Default largest dimension, in estimated bytes, that may be broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Parts, per shuffle task, that the lines of a frequent key are dealt into.
+PARTS_PER_TASK = 16
 
 
 def _row_bytes(dim: DataFrame) -> Column:
@@ -51,26 +54,32 @@ def dimension_fits_broadcast(dim: DataFrame, key: str,
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
-                   broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                   broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES, frequent: list[int] | None = None) -> DataFrame:
     """Inner equi-join of the fact table to one dimension on ``fk = pk``.
 
     The dimension key is dropped from the result. ``broadcast_limit_bytes``
-    of ``None`` leaves the choice to Spark's own size estimate.
+    of ``None`` leaves the choice to Spark's own size estimate. The lines of
+    ``frequent`` keys are split over tasks if the dimension isn't broadcast.
     """
     if broadcast_limit_bytes is not None and dimension_fits_broadcast(dim, pk, broadcast_limit_bytes):
         dim = F.broadcast(dim)
+    elif frequent:
+        return join_split(fact, dim, fk, pk, frequent, PARTS_PER_TASK * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return fact.join(dim, fact[fk] == dim[pk], "inner").drop(dim[pk])
 
 
 def flatten(lineorder: DataFrame, customer: DataFrame, supplier: DataFrame,
-            part: DataFrame, broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """The 38-column flat rows, in flat column order, values unchanged."""
+            part: DataFrame, broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES,
+            frequent: dict[str, list[int]] | None = None) -> DataFrame:
+    """The 38-column flat rows, in flat column order, values unchanged.
+    ``frequent`` lists keys that many lines share, by fact column."""
+    hot = frequent or {}
     cust = customer.select(*[c for c, _ in CUSTOMER_COLUMNS])
     supp = supplier.select(*[c for c, _ in SUPPLIER_COLUMNS])
     prt = part.select(*[c for c, _ in PART_COLUMNS])
-    joined = join_dimension(lineorder, cust, "lo_custkey", "c_custkey", broadcast_limit_bytes)
-    joined = join_dimension(joined, supp, "lo_suppkey", "s_suppkey", broadcast_limit_bytes)
-    joined = join_dimension(joined, prt, "lo_partkey", "p_partkey", broadcast_limit_bytes)
+    joined = join_dimension(lineorder, cust, "lo_custkey", "c_custkey", broadcast_limit_bytes, hot.get("lo_custkey"))
+    joined = join_dimension(joined, supp, "lo_suppkey", "s_suppkey", broadcast_limit_bytes, hot.get("lo_suppkey"))
+    joined = join_dimension(joined, prt, "lo_partkey", "p_partkey", broadcast_limit_bytes, hot.get("lo_partkey"))
     return joined.select(*FLAT_COLUMNS)
 
 

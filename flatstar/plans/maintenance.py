@@ -16,6 +16,7 @@ from flatstar.operators.blocks import groups_read, row_groups
 from flatstar.operators.cube import drilldown_cube as cube_of
 from flatstar.operators.deliveries import LINE_KEYS, delivered_lines, merge_lines
 from flatstar.operators.flatten import checked_flat, flatten
+from flatstar.operators.frequent import frequent_values as frequent_in
 from flatstar.operators.layout import period_end, read_stored, replace_periods, scan_flat, stored_table, write_flat
 from flatstar.operators.repair import repair_customers as repaired_and_set_aside
 from flatstar.operators.stats import catalog_stats, register_and_analyze
@@ -23,7 +24,7 @@ from flatstar.plans import flights, suite
 from flatstar.plans.jobs import flat_rows
 from flatstar.schemas import DELIVERY_SCHEMA, FLAT_COLUMNS, FLAT_SCHEMA, PERIOD_COLUMN
 from flatstar.session import fresh_path
-from flatstar.sources.tables import read_parquet_table, read_star, read_table, write_new
+from flatstar.sources.tables import DEFAULT_STEMS, read_parquet_table, read_star, read_table, write_new
 
 
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +102,17 @@ def drilldown_cube(spark: SparkSession, folder: str) -> DataFrame:
     return write_new(cube_of(flat_rows(spark, folder)), fresh_path(spark, "cube"))
 
 
+def frequent_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the values that at least one row in a hundred has, per
+    column of the four star tables. Those of the fact table's keys can be given to
+    :func:`flatstar.operators.flatten.flatten`."""
+    report = None
+    for table, stem in DEFAULT_STEMS.items():
+        part = write_new(frequent_in(read_table(spark, folder, table, with_filler=True), stem), fresh_path(spark, f"{stem}-frequent"))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 def repair_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the repaired customer dimension, and the rows set aside beside it."""
     repaired, set_aside = repaired_and_set_aside(read_table(spark, folder, "customer"))
