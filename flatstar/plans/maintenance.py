@@ -17,6 +17,7 @@ from flatstar.operators.cube import drilldown_cube as cube_of
 from flatstar.operators.deliveries import LINE_KEYS, delivered_lines, merge_lines
 from flatstar.operators.flatten import checked_flat, flatten
 from flatstar.operators.frequent import frequent_values as frequent_in
+from flatstar.operators.histograms import column_histograms
 from flatstar.operators.layout import period_end, read_stored, replace_periods, scan_flat, stored_table, write_flat
 from flatstar.operators.repair import repair_customers as repaired_and_set_aside
 from flatstar.operators.stats import catalog_stats, register_and_analyze
@@ -113,6 +114,12 @@ def frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def flat_column_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flat table and, beside it, a histogram of each of its columns."""
+    target = write_flat(flat_rows(spark, folder), fresh_path(spark, "flat"))
+    return write_new(column_histograms(scan_flat(spark, target)), f"{target}-histograms")
+
+
 def repair_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the repaired customer dimension, and the rows set aside beside it."""
     repaired, set_aside = repaired_and_set_aside(read_table(spark, folder, "customer"))
