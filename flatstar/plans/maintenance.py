@@ -15,6 +15,7 @@ from flatstar.operators import runlog, versions
 from flatstar.operators.blocks import groups_read, row_groups
 from flatstar.operators.cube import drilldown_cube as cube_of
 from flatstar.operators.deliveries import LINE_KEYS, delivered_lines, merge_lines
+from flatstar.operators.difference import table_difference
 from flatstar.operators.flatten import checked_flat, flatten
 from flatstar.operators.frequent import frequent_values as frequent_in
 from flatstar.operators.histograms import column_histograms
@@ -120,6 +121,12 @@ def flat_column_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return write_new(column_histograms(scan_flat(spark, target)), f"{target}-histograms")
 
 
+def fact_table_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines that differ between the fact table and the one with the
+    delivered lines merged in."""
+    return table_difference(read_table(spark, folder, "lineorder"), merge_lineorder_files(spark, folder), LINE_KEYS)
+
+
 def repair_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the repaired customer dimension, and the rows set aside beside it."""
     repaired, set_aside = repaired_and_set_aside(read_table(spark, folder, "customer"))
