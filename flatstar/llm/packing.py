@@ -37,7 +37,8 @@ class TokenCache(WordCache):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        super().__init__(self._encode)
+        # Encoding a word again costs more than keeping it.
+        super().__init__(self._encode, limit=1_000_000)
 
     def reset(self) -> None:
         super().reset()
