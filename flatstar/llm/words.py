@@ -19,7 +19,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # ASCII other than letters and digits.
 NOT_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 # Work arrays hold eight bytes per character, so texts are taken in slices.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -97,9 +97,10 @@ class Words:
             spans = np.diff(self.starts, append=len(self.data))
             longest = int(spans.max())
             factors = _FACTORS if longest <= len(_FACTORS) else _factors(longest)
-            place = np.arange(self.starts[0], len(self.data)) - np.repeat(self.starts, spans)
-            values = _VALUES[fold_case, separators][self.data[self.starts[0]:]]
-            values *= factors[place]
+            place = np.arange(self.starts[0], len(self.data), dtype=np.int32)
+            place -= np.repeat(self.starts.astype(np.int32), spans)
+            values = _VALUES[fold_case, separators].take(self.data[self.starts[0]:])
+            values *= factors.take(place)
             self.hashes = mix(np.add.reduceat(values, self.starts - self.starts[0]))
         else:
             self.hashes = np.empty(0, np.uint64)
