@@ -68,13 +68,13 @@ def with_period(df: DataFrame, col: str = "lo_orderdate", every: str = "year") -
     return df.withColumn(PERIOD_COLUMN, period_start(col, every))
 
 
-def cluster_order(keys: list[str] = CLUSTER_KEYS) -> list[Column]:
+def cluster_order(keys: list[str | Column] = CLUSTER_KEYS) -> list[Column]:
     """Sort order of the stored table: period first, then the cluster keys,
     ascending with NULLs last (text compares bytewise)."""
-    return [F.col(PERIOD_COLUMN).asc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]
+    return [(F.col(k) if isinstance(k, str) else k).asc_nulls_last() for k in [PERIOD_COLUMN, *keys]]
 
 
-def cluster(df: DataFrame, keys: list[str] = CLUSTER_KEYS,
+def cluster(df: DataFrame, keys: list[str | Column] = CLUSTER_KEYS,
             partitions: int | None = None) -> DataFrame:
     """Range-partition on (period, keys) and sort each partition the same way.
 
@@ -95,7 +95,7 @@ def _write_partitioned(df: DataFrame, path: str, codec: str, group_rows: int | N
 
 
 def write_flat(flat: DataFrame, target: str, mode: str = "errorifexists", every: str = "year",
-               keys: list[str] = CLUSTER_KEYS, partitions: int | None = None,
+               keys: list[str | Column] = CLUSTER_KEYS, partitions: int | None = None,
                check: bool = True, codec: str = FLAT_CODEC, group_rows: int | None = None) -> str:
     """Store flat rows at ``target``, partitioned by period and clustered.
 

@@ -10,8 +10,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatstar.functions import ORDER_YEAR, PROFIT
-from flatstar.operators import runlog, versions
+from flatstar.functions import ORDER_YEAR, PROFIT, conform
+from flatstar.operators import history, labels, runlog, versions
+from flatstar.operators.balanced import balanced_key, groups_per_value
 from flatstar.operators.blocks import groups_read, row_groups
 from flatstar.operators.cube import drilldown_cube as cube_of
 from flatstar.operators.deliveries import LINE_KEYS, delivered_lines, merge_lines
@@ -22,9 +23,11 @@ from flatstar.operators.histograms import column_histograms
 from flatstar.operators.layout import period_end, read_stored, replace_periods, scan_flat, stored_table, write_flat
 from flatstar.operators.repair import repair_customers as repaired_and_set_aside
 from flatstar.operators.stats import catalog_stats, register_and_analyze
-from flatstar.plans import flights, suite
+from flatstar.operators.widths import flat_widths, overflow_rows
+from flatstar.plans import explain, flights, suite
 from flatstar.plans.jobs import flat_rows
-from flatstar.schemas import DELIVERY_SCHEMA, FLAT_COLUMNS, FLAT_SCHEMA, PERIOD_COLUMN
+from flatstar.schemas import (CUSTOMER_CHANGE_SCHEMA, DELIVERY_SCHEMA, FLAT_COLUMNS, FLAT_SCHEMA, MANUFACTURERS, NATIONS,
+                              PERIOD_COLUMN, REGIONS)
 from flatstar.session import fresh_path
 from flatstar.sources.tables import DEFAULT_STEMS, read_parquet_table, read_star, read_table, write_new
 
@@ -183,3 +186,63 @@ def flat_block_skipping(spark: SparkSession, folder: str, group_rows: int = SKIP
             F.lit(layout).alias("layout"), "query_name", "row_groups", "groups_read", "groups_skipped", "total_rows", "rows_read", "matching_rows")
         report = part if report is None else report.unionByName(part)
     return report
+
+
+def cluster_flat_balanced(spark: SparkSession, folder: str, group_rows: int = SKIPPING_GROUP_ROWS) -> DataFrame:
+    """Store the flat table sorted by its cluster keys and balanced between them, and
+    count per key how many row groups a filter on one value reads, over all values."""
+    paths = {"sorted": write_flat(flat_rows(spark, folder), fresh_path(spark, "flat-sorted"), group_rows=group_rows)}
+    flat, report = scan_flat(spark, paths["sorted"]), None
+    paths["balanced"] = write_flat(flat, fresh_path(spark, "flat-balanced"), keys=[balanced_key(flat)], check=False, group_rows=group_rows)
+    for layout, path in paths.items():
+        part = groups_per_value(scan_flat(spark, path), row_groups(spark, path, FLAT_SCHEMA)).select(
+            F.lit(layout).alias("layout"), "column_name", "distinct_values", "row_groups", "groups_read")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet_table(spark, folder, "customer_changes", CUSTOMER_CHANGE_SCHEMA)
+
+
+def suggest_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """For each nation, region and manufacturer outside its closed list, the valid
+    label it was most likely meant to be."""
+    t, lists = read_star(spark, folder), {"nation": NATIONS, "region": REGIONS, "mfgr": MANUFACTURERS}
+    customers = [t["customer"], customer_changes(spark, folder)]
+    columns = [(table, f"c_{name}", name) for table in customers for name in ("nation", "region")]
+    columns += [(t["supplier"], "s_nation", "nation"), (t["supplier"], "s_region", "region"), (t["part"], "p_mfgr", "mfgr")]
+    return labels.suggest_labels(labels.unknown_values(columns, lists), lists)
+
+
+def build_flat_as_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flat table with each customer as they were on the day of the order, and
+    read it back. Changes with unknown labels are stored beside it and don't count."""
+    t, target = read_star(spark, folder), fresh_path(spark, "flat-as-ordered")
+    changes, set_aside = history.split_changes(customer_changes(spark, folder))
+    write_new(set_aside, f"{target}-quarantine")
+    periods = write_new(history.customer_periods(t["customer"], changes), fresh_path(spark, "customer-periods"))
+    return scan_flat(spark, write_flat(history.flatten_as_ordered(t["lineorder"], periods, t["supplier"], t["part"]), target))
+
+
+def store_flat_by_scale(spark: SparkSession, folder: str, scales: tuple[int, ...] = (100, 101)) -> DataFrame:
+    """Store the flat table once per scale with the integer widths of that scale, unless
+    a value doesn't fit, and report the values that don't, per scale and column.
+
+    The rows are joined and checked once, in a table with full widths that the others
+    are made from.
+    """
+    target, schemas = fresh_path(spark, "flat"), {scale: flat_widths(scale) for scale in scales}
+    flat = scan_flat(spark, write_flat(flat_rows(spark, folder), target))
+    report = write_new(overflow_rows(flat, schemas), f"{target}-overflow")
+    fits = report.groupBy("scale").agg(F.max("overflow_rows").alias("most")).select("scale", (F.col("most") == 0).alias("stored"))
+    for scale in (r.scale for r in fits.where("stored").collect()):
+        write_flat(conform(flat, schemas[scale]), f"{target}-scale-{scale}", check=False)
+    return report.join(F.broadcast(fits), "scale")
+
+
+def explain_benchmark_suite(spark: SparkSession, folder: str, test_name: str = "flights") -> DataFrame:
+    """Store the flat table, run each flight query on it once and report the plan that
+    it ran with, with the rows and times measured."""
+    target = write_flat(flat_rows(spark, folder), fresh_path(spark, "flat"))
+    return explain.explain_suite(spark, lambda: read_stored(spark, target), fresh_path(spark, "reports"), test_name)

@@ -124,6 +124,9 @@ DELIVERY_SCHEMA = _struct(
     ("line", STR),
 )
 
+# A change to a customer: the full data from a day on.
+CUSTOMER_CHANGE_SCHEMA = _struct(("change_id", L), ("c_custkey", L), ("valid_from", D), *CUSTOMER_COLUMNS[1:])
+
 # A landed raw line of a CSV file.
 FEED_SCHEMA = _struct(
     ("file_name", STR), ("line_no", I), ("arrived_at", T.TimestampNTZType()),

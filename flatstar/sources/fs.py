@@ -45,7 +45,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, False)
     try:
-        out.writeUTF(text)
+        out.write(bytearray(text.encode()))
     finally:
         out.close()
 
@@ -55,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     opened = fs.open(p)
     try:
-        return opened.readUTF()
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8")
     finally:
         opened.close()
 
