@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from flatstar.llm.words import WordCache, Words, slices, worker_cache
@@ -27,6 +27,10 @@ BLOCK_TOKENS = 512 * SEQUENCE_TOKENS
 # Cost of a token by itself, and of a pair of tokens of one piece.
 LINEAR_COST, QUADRATIC_COST = 1.0, 1 / 2048
 
+# A block's sequences are numbered from its first document's place times this; no text
+# that Spark can hold fills so many.
+_PLACE_SEQUENCES = 1 << 19
+
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
                 "`offset` long, ids binary")
 
@@ -124,22 +128,27 @@ def _pack(path: str, end_id: int, room: int):
         cache = worker_cache(f"tokens {path}", lambda: TokenCache(path))
         # Numbers of one task's sequences; a task that runs again gives the same.
         sequence = TaskContext.get().partitionId() << 32
-        docs, ids, held = [], [], 0
+        docs, ids, held, last = [], [], 0, None
         for batch in batches:
-            for doc, own in zip(batch.column(0).to_pylist(), cache.encode(batch.column(1), end_id)):
-                docs.append(doc)
-                ids.append(own)
-                held += len(own)
-                if held >= BLOCK_TOKENS:
+            places = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * batch.num_rows
+            for doc, own, place in zip(batch.column(0).to_pylist(), cache.encode(batch.column(1), end_id), places):
+                # Documents that don't follow each other aren't packed together.
+                if docs and (held >= BLOCK_TOKENS or place is not None and place != last + 1):
                     packed, sequence = block(docs, ids, sequence)
                     yield packed
                     docs, ids, held = [], [], 0
+                if not docs and place is not None:
+                    sequence = place * _PLACE_SEQUENCES
+                docs.append(doc)
+                ids.append(own)
+                held, last = held + len(own), place
         if docs:
             yield block(docs, ids, sequence)[0]
     return pack
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS,
+                   place: Column | None = None) -> DataFrame:
     """Tokenise and pack documents where they lie; no exchange is needed.
 
     ``docs`` needs doc_id and text. ``tokenizer`` is the path, on every machine,
@@ -149,5 +158,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
     sequence_id, offset (in the sequence) and ids (little-endian unsigned 32-bit
     numbers). A null or empty text has the end token alone. Rows that repeat a
     doc_id are packed separately. An empty table gives an empty result.
+
+    ``place`` numbers documents, below 2^44, in an order that sequences are to follow,
+    such as :func:`flatstar.llm.storage.stored_place`. Blocks are then numbered by the place of their
+    first document; inside a block, sequences are in no order.
     """
-    return docs.select("doc_id", "text").mapInArrow(_pack(tokenizer, end_id, sequence_tokens), PIECE_SCHEMA)
+    columns = ["doc_id", "text"] if place is None else ["doc_id", "text", place.alias("_place")]
+    return docs.select(*columns).mapInArrow(_pack(tokenizer, end_id, sequence_tokens), PIECE_SCHEMA)

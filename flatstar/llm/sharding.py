@@ -21,14 +21,23 @@ _PIECE_BITS = 8
 
 
 def _draw(rng: np.random.Generator, wanted: int, others: int, drawn: int) -> int:
-    """How many of ``drawn`` rows are among the ``wanted`` ones."""
-    total = wanted + others
-    if total < 1_000_000_000:
-        return int(rng.hypergeometric(wanted, others, drawn)) if drawn and total else 0
-    # Beyond what the sampler takes, the normal distribution differs by less than a row in a million.
-    share = wanted / total
-    spread = (drawn * share * (1 - share) * (total - drawn) / (total - 1)) ** 0.5
-    return int(np.clip(round(rng.normal(drawn * share, spread)), max(0, drawn - others), min(drawn, wanted)))
+    """How many of ``drawn`` rows are among the ``wanted`` ones.
+
+    Probabilities of neighbouring counts have a simple ratio, so they follow from the
+    likeliest count's. Those left out are too small for a random number to meet.
+    """
+    least, most, total = max(0, drawn - others), min(drawn, wanted), wanted + others
+    if least == most:
+        return least
+    likeliest = (drawn + 1) * (wanted + 1) // (total + 2)
+    spread = (drawn * (wanted / total) * (others / total) * ((total - drawn) / (total - 1))) ** 0.5
+    reach = int(12 * spread) + 40
+    first = max(least, likeliest - reach)
+    k = np.arange(first, min(most, likeliest + reach), dtype=np.float64)
+    ratios = np.log((wanted - k) / (k + 1)) + np.log((drawn - k) / (others - drawn + k + 1))
+    logs = np.concatenate(([0.0], np.cumsum(ratios)))
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return first + int(np.searchsorted(upto, rng.random() * upto[-1], side="right"))
 
 
 def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> list[list[int]]:
