@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from flatstar.llm.storage import store
+from flatstar.operators.flatten import flatten, flatten_arranged
+from flatstar.operators.layout import scan_flat, write_flat
+from flatstar.schemas import CLUSTER_KEYS
+from flatstar.session import fresh_path
+from flatstar.sources.tables import read_star
+from tests.conftest import as_multiset
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -16,3 +22,15 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     before = shuffles()
     store(spark, spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert shuffles() <= before
+
+
+def test_flat_rows_change_tasks_without_the_dimensions_text(spark, sf0001):
+    star, seen = read_star(spark, sf0001), []
+    # A customer that is there twice, with another region, and one that is there twice unchanged.
+    twice = star["customer"].where("c_custkey = 1").withColumn("c_region", F.lit("ASIA"))
+    star["customer"] = star["customer"].unionByName(twice).unionByName(star["customer"].where("c_custkey = 2"))
+    expected = as_multiset(flatten(star["lineorder"], star["customer"], star["supplier"], star["part"]).collect())
+
+    flatten_arranged(star, CLUSTER_KEYS, lambda rows: seen.append(rows.columns) or rows)
+    assert not {"c_name", "c_address", "s_address", "p_name"} & set(seen[0])
+    assert as_multiset(scan_flat(spark, write_flat(star, fresh_path(spark, "flat"))).collect()) == expected
