@@ -43,6 +43,8 @@ READ_OPTIONS = {
 }
 
 COMPRESSIONS = ("none", "gzip", "bzip2")
+# Text with quoted line breaks, or compressed, is read back one file a task.
+LINES_PER_FILE = 500_000
 
 _NEEDS_QUOTES = r'(?s)^\z|[,"\r\n]|^\s|\s\z'
 
@@ -74,11 +76,12 @@ def table_lines(df: DataFrame, table: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, compression: str = "none") -> str:
-    """Write lines as headerless text files; an existing target is refused."""
+    """Write lines as headerless text files of at most ``LINES_PER_FILE`` lines; an
+    existing target is refused."""
     if compression not in COMPRESSIONS:
         raise ValueError(f"compression must be one of {COMPRESSIONS}")
     (lines.write.mode("errorifexists").option("compression", compression)
-     .option("lineSep", "\n").text(path))
+     .option("lineSep", "\n").option("maxRecordsPerFile", LINES_PER_FILE).text(path))
     return path
 
 

@@ -9,6 +9,7 @@ from flatstar.operators.flatten import flatten, flatten_arranged
 from flatstar.operators.layout import scan_flat, write_flat
 from flatstar.schemas import CLUSTER_KEYS
 from flatstar.session import fresh_path
+from flatstar.sources import csv_text, fs
 from flatstar.sources.tables import read_star
 from tests.conftest import as_multiset
 
@@ -34,3 +35,10 @@ def test_flat_rows_change_tasks_without_the_dimensions_text(spark, sf0001):
     flatten_arranged(star, CLUSTER_KEYS, lambda rows: seen.append(rows.columns) or rows)
     assert not {"c_name", "c_address", "s_address", "p_name"} & set(seen[0])
     assert as_multiset(scan_flat(spark, write_flat(star, fresh_path(spark, "flat"))).collect()) == expected
+
+
+def test_exported_files_are_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_text, "LINES_PER_FILE", 10)
+    path = csv_text.write_lines(spark.range(25).coalesce(1).select(F.col("id").cast("string")), str(tmp_path / "lines"))
+    assert len(fs.list_files(spark, path, ".txt")) == 3
+    assert spark.read.text(path).count() == 25
