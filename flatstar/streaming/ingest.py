@@ -1,8 +1,9 @@
 """Continuous loading of CSV order-line files as they land in a folder.
 
 The landing folder is read with the streaming text source: each micro-batch
-takes at most ``max_files_per_trigger`` new files, in order of arrival
-(modification time). The source's checkpoint records which files each batch
+takes new files in order of arrival (modification time), as many as ``BATCH_BYTES``
+allow. A batch has costs of its own, such as reading the dimensions, so their number
+follows from the bytes that land, not from the number of files. The source's checkpoint records which files each batch
 took, so a file name is loaded once and never again, a re-delivery under a
 new name is loaded as a new file, and a restart resumes after the last
 committed batch.
@@ -38,14 +39,21 @@ BATCH_COLUMN = "batch_id"
 # Copies and moves keep a file's modification time, so a file that lands today
 # may look years old; it is loaded all the same.
 MAX_FILE_AGE = "36500d"
+# Bytes of files that a batch takes, unless the caller limits their number.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
-def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int = 8) -> DataFrame:
+def batch_limit(max_files_per_trigger: int | None) -> dict[str, int]:
+    """Reader options for how many files a batch takes; a larger file is a batch of its own."""
+    return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw lines of the files landing in ``landing``, with the
     file name, split offset and arrival time of each."""
     return (spark.readStream.format("text")
             .option("lineSep", "\n")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .options(**batch_limit(max_files_per_trigger))
             .option("maxFileAge", MAX_FILE_AGE)
             .load(landing)
             .select(F.col("_metadata.file_name").alias("file_name"),
@@ -87,7 +95,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def ingest(spark: SparkSession, landing: str, target: str, quarantine: str,
-           checkpoint: str, max_files_per_trigger: int = 8, available_now: bool = True,
+           checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True,
            processing_time: str | None = None):
     """Start loading ``landing`` into ``target`` (good rows with their file
     and line) and ``quarantine`` (malformed lines unchanged, with file name,
@@ -134,7 +142,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_flat(spark: SparkSession, landing: str, customers: DataFrame, suppliers: DataFrame,
                 parts: DataFrame, target: str, quarantine: str, checkpoint: str,
-                max_files_per_trigger: int = 8, available_now: bool = True):
+                max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start appending the good lines of landing files, joined to the three
     dimensions, to a flat table partitioned by order year.
 

@@ -11,6 +11,7 @@ from flatstar.schemas import CLUSTER_KEYS
 from flatstar.session import fresh_path
 from flatstar.sources import csv_text, fs
 from flatstar.sources.tables import read_star
+from flatstar.streaming import ingest
 from tests.conftest import as_multiset
 
 
@@ -37,6 +38,17 @@ def test_flat_rows_change_tasks_without_the_dimensions_text(spark, sf0001):
     assert as_multiset(scan_flat(spark, write_flat(star, fresh_path(spark, "flat"))).collect()) == expected
 
 
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(20):
+        (landing / f"orders.{i}").write_text("not an order line\n")
+    target, quarantine, marks = (str(tmp_path / name) for name in ("loaded", "quarantine", "marks"))
+    ingest.ingest(spark, str(landing), target, quarantine, marks).awaitTermination()
+    assert fs.list_folders(spark, quarantine) == ["batch_id=0"]
+    assert spark.read.parquet(quarantine).count() == 20
+
+
 def test_exported_files_are_cut(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_text, "LINES_PER_FILE", 10)
     path = csv_text.write_lines(spark.range(25).coalesce(1).select(F.col("id").cast("string")), str(tmp_path / "lines"))
