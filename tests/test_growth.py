@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from flatstar.llm.storage import store
@@ -11,7 +14,7 @@ from flatstar.schemas import CLUSTER_KEYS
 from flatstar.session import fresh_path
 from flatstar.sources import csv_text, fs
 from flatstar.sources.tables import read_star
-from flatstar.streaming import ingest
+from flatstar.streaming import ingest, sales_summary
 from tests.conftest import as_multiset
 
 
@@ -54,3 +57,22 @@ def test_exported_files_are_cut(spark, tmp_path, monkeypatch):
     path = csv_text.write_lines(spark.range(25).coalesce(1).select(F.col("id").cast("string")), str(tmp_path / "lines"))
     assert len(fs.list_files(spark, path, ".txt")) == 3
     assert spark.read.text(path).count() == 25
+
+
+def test_one_call_keeps_the_newest_of_many_order_lines():
+    def frame(*rows):
+        return pd.DataFrame(rows, columns=["lo_orderkey", "lo_linenumber", "arrived_at", "file_name", "byte_offset", "fact"])
+
+    state = SimpleNamespace(exists=False, get=None)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    state.update = update
+
+    def changes(*rows):
+        return sorted(row for part in sales_summary._newest((0,), iter([frame(*rows)]), state) for row in part.itertuples(index=False, name=None))
+
+    assert changes((1, 1, 5, "a", 0, "old"), (1, 1, 6, "a", 9, "new"), (2, 1, 5, "a", 3, "other")) == [(1, "new"), (1, "other")]
+    assert changes((1, 1, 7, "b", 0, "newest"), (2, 1, 4, "b", 9, "late")) == [(-1, "new"), (1, "newest")]
+    assert changes((2, 1, 5, "a", 3, "other")) == []
