@@ -145,29 +145,23 @@ def load_table(spark: SparkSession, source: str, table: str, target: str,
 # A comma outside double quotes: an even number of quotes follows it.
 # Possessive quantifiers keep the look-ahead linear on unbalanced quotes.
 _SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
-_QUOTED = r'(?s)^"(?:[^"]|"")*+"\z'
-_INTEGER = r'^[+-]?[0-9]+\z'
-_DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z'
+_INTEGER = r'[+-]?[0-9]++'
+_DATE = r'[0-9]{4}-[0-9]{2}-[0-9]{2}'
 
 
-def _unquote(raw: Column) -> Column:
-    """Text of a quoted field with its doubled quotes made single."""
-    inner = F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1)
-    return F.replace(inner, F.lit('""'), F.lit('"'))
-
-
-def _typed(text: Column, dtype: T.DataType) -> Column:
+def _field_pattern(dtype: T.DataType) -> str:
+    """What a field of this type may look like, with or without quotes."""
     if isinstance(dtype, T.StringType):
-        return text
-    if isinstance(dtype, T.DateType):
-        return F.try_to_date(text, "yyyy-MM-dd")
-    return text.try_cast(dtype.simpleString())
+        return r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+    value = _DATE if isinstance(dtype, T.DateType) else _INTEGER
+    return f'(?:{value}|"{value}")?+'
 
 
-def _pattern(dtype: T.DataType) -> str | None:
-    if isinstance(dtype, T.StringType):
-        return None
-    return _DATE if isinstance(dtype, T.DateType) else _INTEGER
+def _unquoted(raw: Column) -> Column:
+    """A field's text: without its quotes and its doubled ones made single; an
+    unquoted empty field is NULL."""
+    inner = F.substring(raw, F.lit(2), F.char_length(raw) - 2)
+    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(raw != F.lit(""), raw)
 
 
 def parse_lines(df: DataFrame, table: str = "lineorder", line_col: str = "line") -> DataFrame:
@@ -180,39 +174,28 @@ def parse_lines(df: DataFrame, table: str = "lineorder", line_col: str = "line")
     ``yyyy-MM-dd`` days, an unquoted empty field is NULL and quoted "" is an
     empty string.
 
-    Everything is built-in expressions. The work is laid out in thin
-    projections (split once, take the raw fields, unquote, convert, judge) so
-    that each intermediate is computed once and every generated method stays
-    small.
+    Everything is built-in expressions. One pattern judges the form of a whole
+    line, and only lines with quotes take the costly split, so that little is
+    left to do per field and the generated code stays small enough for the JVM
+    to compile.
     """
     columns = STAR_TABLES[table][0]
-    n = len(columns) + 1
     keep = df.columns
-    step = df.withColumn("_fields", F.split(F.regexp_replace(F.col(line_col), r"\r\z", ""),
-                                            _SPLIT, -1))
-    step = step.select(*keep, F.size("_fields").alias("_count"), *[
-        F.when(F.size("_fields") >= i, F.element_at("_fields", F.lit(i))).alias(f"_raw{i}")
-        for i in range(1, n + 1)])
-    step = step.select(*keep, "_count", f"_raw{n}", *[
-        c for i in range(1, n) for c in (
-            F.col(f"_raw{i}"),
-            F.when(F.col(f"_raw{i}").startswith('"'), _unquote(F.col(f"_raw{i}")))
-            .otherwise(F.col(f"_raw{i}")).alias(f"_txt{i}"))])
-    step = step.select(*keep, "_count", *[f"_raw{i}" for i in range(1, n + 1)],
-                       *[f"_txt{i}" for i in range(1, n)], *[
-        F.when(F.col(f"_raw{i}") == F.lit(""), F.lit(None))
-        .otherwise(_typed(F.col(f"_txt{i}"), dtype)).alias(f"_val{i}")
-        for i, (_, dtype) in enumerate(columns, start=1)])
-    good = (F.col("_count") == n) & (F.col(f"_raw{n}") == F.lit(""))
-    for i, (_, dtype) in enumerate(columns, start=1):
-        raw, txt, val = F.col(f"_raw{i}"), F.col(f"_txt{i}"), F.col(f"_val{i}")
-        ok = raw.isNotNull() & (~raw.contains('"') | raw.rlike(_QUOTED))
-        pattern = _pattern(dtype)
-        if pattern is not None:
-            ok = ok & ((raw == F.lit("")) | (txt.rlike(pattern) & val.isNotNull()))
-        good = good & F.coalesce(ok, F.lit(False))
-    step = step.select(*keep, *[f"_val{i}" for i in range(1, n)],
-                       F.coalesce(good, F.lit(False)).alias("well_formed"))
+    form = "^" + "".join(_field_pattern(dtype) + "," for _, dtype in columns) + r"\z"
+    step = df.withColumn("_line", F.regexp_replace(F.col(line_col), r"\r\z", ""))
+    step = step.select(*keep, F.when(F.col("_line").rlike(form), F.col("_line")).alias("_line"))
+    step = step.select(*keep, F.when(F.col("_line").contains('"'), F.transform(F.split("_line", _SPLIT, -1), _unquoted))
+                       .otherwise(F.split("_line", ",", -1)).alias("_texts"), F.col("_line").contains('"').alias("_quotes"))
+    values, fits = [], F.col("_texts").isNotNull()
+    for i, (_, dtype) in enumerate(columns):
+        text = F.get("_texts", F.lit(i))
+        if isinstance(dtype, T.StringType):
+            values.append(F.when(F.col("_quotes") | (text != F.lit("")), text).alias(f"_val{i}"))
+        else:
+            values.append(text.try_cast(dtype.simpleString()).alias(f"_val{i}"))
+            # Of the right form, yet no value: out of range, or no day of the calendar.
+            fits = fits & (F.col(f"_val{i}").isNotNull() | (F.coalesce(text, F.lit("")) == F.lit("")))
+    step = step.select(*keep, "_texts", *values)
+    step = step.select(*keep, fits.alias("well_formed"), *[f"_val{i}" for i in range(len(columns))])
     return step.select(*keep, "well_formed", *[
-        F.when(F.col("well_formed"), F.col(f"_val{i}")).cast(dtype).alias(name)
-        for i, (name, dtype) in enumerate(columns, start=1)])
+        F.when(F.col("well_formed"), F.col(f"_val{i}")).alias(name) for i, (name, _) in enumerate(columns)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pandas as pd
@@ -76,3 +77,12 @@ def test_one_call_keeps_the_newest_of_many_order_lines():
     assert changes((1, 1, 5, "a", 0, "old"), (1, 1, 6, "a", 9, "new"), (2, 1, 5, "a", 3, "other")) == [(1, "new"), (1, "other")]
     assert changes((1, 1, 7, "b", 0, "newest"), (2, 1, 4, "b", 9, "late")) == [(-1, "new"), (1, "newest")]
     assert changes((2, 1, 5, "a", 3, "other")) == []
+
+
+def test_the_line_parser_stays_small_enough_to_be_compiled(spark):
+    lines = spark.range(10).select(F.col("id").cast("string").alias("line"))
+    plan = spark.sparkContext._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        csv_text.parse_lines(lines)._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    # The JVM interprets methods of more than 8,000 bytes, line after line.
+    assert sizes and max(sizes) < 8000
