@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from flatstar.llm.storage import store
+from flatstar.operators.deliveries import LINE_KEYS, merge_lines
 from flatstar.operators.flatten import flatten, flatten_arranged
 from flatstar.operators.layout import scan_flat, write_flat
 from flatstar.schemas import CLUSTER_KEYS
@@ -86,3 +87,19 @@ def test_the_line_parser_stays_small_enough_to_be_compiled(spark):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
     # The JVM interprets methods of more than 8,000 bytes, line after line.
     assert sizes and max(sizes) < 8000
+
+
+def test_a_delivery_moves_only_keys_of_the_table(spark, sf0001):
+    lines = read_star(spark, sf0001)["lineorder"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the delivery were too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        delivered = lines.where("lo_orderkey % 50 = 0").dropDuplicates(LINE_KEYS)
+        merged = merge_lines(lines, delivered)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        expected = lines.where("lo_orderkey % 50 <> 0").unionByName(delivered)
+        assert as_multiset(merged.collect()) == as_multiset(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
