@@ -89,8 +89,8 @@ def test_the_line_parser_stays_small_enough_to_be_compiled(spark):
     assert sizes and max(sizes) < 8000
 
 
-def test_a_delivery_moves_only_keys_of_the_table(spark, sf0001):
-    lines = read_star(spark, sf0001)["lineorder"]
+def test_a_delivery_moves_only_keys_of_the_table(spark):
+    lines = spark.range(1000).selectExpr("id div 4 AS lo_orderkey", "id % 3 AS lo_linenumber", "id AS lo_quantity")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     # As if the delivery were too large for Spark to broadcast by itself.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

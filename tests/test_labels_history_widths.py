@@ -83,7 +83,7 @@ def test_widths_and_values_that_do_not_fit(spark, sf0001, monkeypatch):
     assert lost[100, "lo_supplycost"] == ("int", 0) and lost[100, "p_size"] == ("smallint", 0) and lost[100, "lo_orderdate"] == ("date", 0)
 
     stored = []
-    monkeypatch.setattr(maintenance, "flat_rows", lambda *_: big)
+    monkeypatch.setattr(maintenance, "read_star", lambda *_: big)
     monkeypatch.setattr(maintenance, "write_flat", lambda rows, path, **kw: stored.append(write_flat(rows, path, **kw)) or path)
     report = maintenance.store_flat_by_scale(spark, sf0001).collect()
     assert {(r.scale, r.stored) for r in report} == {(100, False), (101, True)}
