@@ -174,9 +174,9 @@ SKIPPING_GROUP_ROWS = 10_000
 def flat_block_skipping(spark: SparkSession, folder: str, group_rows: int = SKIPPING_GROUP_ROWS) -> DataFrame:
     """Store the flat table twice, clustered and in order of the order key, and count
     per flight query the row groups that its filter reads and skips."""
-    clustered = write_flat(read_star(spark, folder), fresh_path(spark, "flat-clustered"), group_rows=group_rows)
-    unclustered = write_flat(scan_flat(spark, clustered), fresh_path(spark, "flat-unclustered"), keys=["lo_orderkey"], check=False,
-                             group_rows=group_rows)
+    star = read_star(spark, folder)
+    clustered = write_flat(star, fresh_path(spark, "flat-clustered"), group_rows=group_rows)
+    unclustered = write_flat(star, fresh_path(spark, "flat-unclustered"), keys=["lo_orderkey"], group_rows=group_rows)
     filters = {name: make_filter(None) for name, (_, make_filter, _) in flights.FLIGHTS.items()}
     matching, report = flights.query_match_counts(read_stored(spark, clustered)).select("query_name", "matching_rows"), None
     for layout, path in (("clustered", clustered), ("unclustered", unclustered)):

@@ -12,6 +12,7 @@ from flatstar.llm.storage import store
 from flatstar.operators.deliveries import LINE_KEYS, merge_lines
 from flatstar.operators.flatten import flatten, flatten_arranged
 from flatstar.operators.layout import scan_flat, write_flat
+from flatstar.plans import maintenance
 from flatstar.schemas import CLUSTER_KEYS
 from flatstar.session import fresh_path
 from flatstar.sources import csv_text, fs
@@ -103,3 +104,10 @@ def test_a_delivery_moves_only_keys_of_the_table(spark):
         assert as_multiset(merged.collect()) == as_multiset(expected.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_layouts_compared_by_blocks_are_both_made_from_the_star_tables(spark, sf0001, monkeypatch):
+    made = []
+    monkeypatch.setattr(maintenance, "write_flat", lambda flat, *args, **kwargs: made.append(type(flat)) or write_flat(flat, *args, **kwargs))
+    assert maintenance.flat_block_skipping(spark, sf0001).count() == 26
+    assert made == [dict, dict]
