@@ -111,3 +111,13 @@ def test_layouts_compared_by_blocks_are_both_made_from_the_star_tables(spark, sf
     monkeypatch.setattr(maintenance, "write_flat", lambda flat, *args, **kwargs: made.append(type(flat)) or write_flat(flat, *args, **kwargs))
     assert maintenance.flat_block_skipping(spark, sf0001).count() == 26
     assert made == [dict, dict]
+
+
+def test_star_tables_are_clustered_by_an_expression(spark, sf0001):
+    star, key = read_star(spark, sf0001), F.length("c_nation") * 100 + F.length("s_nation")
+    target = write_flat(star, fresh_path(spark, "flat"), keys=[key], partitions=1)
+    stored = scan_flat(spark, target)
+    assert as_multiset(stored.collect()) == as_multiset(flatten(*(star[t] for t in ("lineorder", "customer", "supplier", "part"))).collect())
+    for path in fs.list_files(spark, target):
+        places = [r[0] for r in spark.read.parquet(path).select(key).collect()]
+        assert places == sorted(places)
