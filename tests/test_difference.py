@@ -30,3 +30,19 @@ def test_difference_turns_one_version_into_the_other(spark):
     assert sorted(map(str, [(swapped[r.change], *r[1:]) for r in table_difference(after, before, ["k"]).collect()])) == sorted(
         map(str, map(tuple, table_difference(before, after, ["k"]).collect())))
     assert table_difference(before, before.repartition(3), ["k"]).collect() == []
+
+
+def test_a_value_and_a_null_that_change_places_are_a_difference(spark):
+    before, after = (spark.createDataFrame([(1, *pair)], "k int, a long, b long") for pair in ((None, 7), (7, None)))
+    assert sorted(map(tuple, table_difference(before, after, ["k"]).collect())) == [
+        ("added", 1, True, 1, 7, None), ("removed", 1, True, 1, None, 7)]
+
+
+def test_compared_rows_change_tasks_once(spark):
+    before, after = (spark.range(100).selectExpr("id AS k", f"id * {n} AS v") for n in (1, 2))
+    found = table_difference(before, after, ["k"])
+    assert len(found.collect()) == 198
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The other steps that change tasks hold sums per range of keys.
+    moves = [line for line in final.splitlines() if "Exchange hashpartitioning" in line and "hashpartitioning(_range" not in line]
+    assert len(moves) == 1 and "SortMergeJoin" not in final
