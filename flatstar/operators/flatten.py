@@ -26,6 +26,9 @@ from flatstar.schemas import (CUSTOMER_COLUMNS, FLAT_COLUMNS, FLAT_END_DAY,
 
 # Default largest dimension, in estimated bytes, that may be broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# The same for a dimension whose text is joined to rows that are already arranged. It is sent once
+# per build; joined before, its text would change tasks with every order line.
+ARRANGED_LIMIT_BYTES = 4 * BROADCAST_LIMIT_BYTES
 # Parts, per shuffle task, that the lines of a frequent key are dealt into.
 PARTS_PER_TASK = 16
 
@@ -97,7 +100,7 @@ def flatten_arranged(star: dict[str, DataFrame], labels: list[str], arrange: Cal
     for table, foreign in (("customer", "lo_custkey"), ("supplier", "lo_suppkey"), ("part", "lo_partkey")):
         columns, key, _ = STAR_TABLES[table]
         dim = star[table].select(*[c for c, _ in columns])
-        if not dimension_fits_broadcast(dim, key):
+        if not dimension_fits_broadcast(dim, key, ARRANGED_LIMIT_BYTES):
             rows = join_dimension(rows, dim, foreign, key, 0)
             continue
         held = [c for c in dim.columns if c in labels]

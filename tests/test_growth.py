@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from flatstar.llm.storage import store
+from flatstar.operators import flatten as flatten_module
 from flatstar.operators.deliveries import LINE_KEYS, merge_lines
 from flatstar.operators.flatten import flatten, flatten_arranged
 from flatstar.operators.layout import scan_flat, write_flat
@@ -44,6 +45,15 @@ def test_flat_rows_change_tasks_without_the_dimensions_text(spark, sf0001):
     assert as_multiset(scan_flat(spark, write_flat(star, fresh_path(spark, "flat"))).collect()) == expected
 
 
+def test_text_of_a_large_dimension_is_joined_to_arranged_rows(spark, sf0001, monkeypatch):
+    # As if each dimension took 160 MB, which a million parts do.
+    monkeypatch.setattr(flatten_module, "dimension_fits_broadcast",
+                        lambda dim, key, limit=flatten_module.BROADCAST_LIMIT_BYTES: 160 * 1024 * 1024 <= limit)
+    seen = []
+    flatten_arranged(read_star(spark, sf0001), CLUSTER_KEYS, lambda rows: seen.append(rows.columns) or rows)
+    assert not {"c_name", "c_address", "s_address", "p_name"} & set(seen[0])
+
+
 def test_many_small_files_are_one_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
